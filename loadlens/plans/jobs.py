@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens import settings
-from loadlens.operators import marts, series, staging
+from loadlens.operators import analysis, backtest, body, export, marts, quality, series, staging, upsert
+from loadlens.sources import payloads as payload_parsing
 from loadlens.sources.sinks import write_table
 from loadlens.sources.tables import Tables
 from loadlens.sources.targets import validated_targets
@@ -105,3 +106,376 @@ def yearly_mart(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
     t = _t(spark, base)
     df = marts.yearly_mart(build_daily(spark, base, as_of, oldest), t.activity_landed, oldest)
     return _publish(spark, df, "yearly_mart", write)
+
+
+# --- ingest ----------------------------------------------------------------------
+
+def _check_unique(keys):
+    """A publication check: ``keys`` are never NULL and never repeated."""
+    def check(df: DataFrame) -> None:
+        bad = quality.key_violations(df, "table", keys).limit(1).count()
+        if bad:
+            raise ValueError(f"refusing to publish: key {keys} is NULL or repeated")
+    return check
+
+
+def parse_activity_payloads(spark: SparkSession, base: str, oldest: dt.date = settings.OLDEST,
+                            newest: dt.date = settings.AS_OF) -> DataFrame:
+    """Typed activity records from the fetched payloads."""
+    return payload_parsing.parse_activity_payloads(_t(spark, base).activity_payloads, oldest, newest)
+
+
+def quarantine_activity_payloads(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """Rejected payloads and elements with their reason, written as a rejects table."""
+    df = payload_parsing.quarantine_activity_payloads(_t(spark, base).activity_payloads)
+    return _publish(spark, df, "activity_rejects", write)
+
+
+def ingest_activities(spark: SparkSession, base: str, now: dt.datetime = settings.NOW,
+                      oldest: dt.date = settings.OLDEST, newest: dt.date = settings.AS_OF,
+                      write: bool = True) -> DataFrame:
+    """Upsert fetched activities into a new version of the landed table; rejects are written beside it."""
+    t = _t(spark, base)
+    merged = upsert.ingest_activities(t.activity_landed, t.activity_payloads, now, oldest, newest)
+    if not write:
+        return merged
+    _publish(spark, payload_parsing.quarantine_activity_payloads(t.activity_payloads), "activity_rejects", True)
+    return write_table(spark, merged, "activity_landed", check=_check_unique(["activity_id"]))
+
+
+def explode_weather_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """One row per weather fetch and day."""
+    return payload_parsing.explode_weather_payloads(_t(spark, base).weather_payloads)
+
+
+def ingest_weather(spark: SparkSession, base: str, now: dt.datetime = settings.NOW, write: bool = True) -> DataFrame:
+    """Upsert fetched weather days into a new version of the landed table; bad fetches are quarantined."""
+    t = _t(spark, base)
+    merged = upsert.ingest_weather(t.weather_landed, t.weather_payloads, now)
+    if not write:
+        return merged
+    _publish(spark, payload_parsing.quarantine_weather_payloads(t.weather_payloads), "weather_rejects", True)
+    return write_table(spark, merged, "weather_landed", check=_check_unique(["location_id", "weather_date"]))
+
+
+def weather_request_windows(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
+                            oldest: dt.date = settings.OLDEST) -> DataFrame:
+    """Date range each weather location must cover."""
+    t = _t(spark, base)
+    return quality.weather_request_windows(t.activity_landed, t.athletes, as_of, oldest)
+
+
+def missing_weather_days(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
+                         oldest: dt.date = settings.OLDEST) -> DataFrame:
+    """Dates inside each location's window that the landed weather lacks."""
+    t = _t(spark, base)
+    return quality.missing_weather_days(t.activity_landed, t.athletes, t.weather_landed, as_of, oldest)
+
+
+def validate_body_entries(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """Accepted readings or reject reasons for typed-in body entries; rejects written with their texts."""
+    v = body.validate_body_entries(_t(spark, base).body_entries)
+    if write:
+        _publish(spark, v.where(~v.accepted), "body_entry_rejects", True)
+    return v.select(*body.VALIDATED_COLUMNS)
+
+
+def ingest_body_entries(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """Upsert accepted body entries into a new version of the body log."""
+    t = _t(spark, base)
+    v = body.validate_body_entries(t.body_entries)
+    merged = upsert.upsert_body_log(t.body_log, v.where(v.accepted))
+    if not write:
+        return merged
+    _publish(spark, v.where(~v.accepted), "body_entry_rejects", True)
+    return write_table(spark, merged, "body_log", check=_check_unique(["athlete_id", "log_date"]))
+
+
+def conform_body_log(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy body log conformed and combined with the current one."""
+    t = _t(spark, base)
+    return body.conform_body_log(t.body_log, t.body_log_legacy)
+
+
+def ingest_reject_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Reject counts by source and reason."""
+    t = _t(spark, base)
+    return quality.ingest_reject_summary(
+        payload_parsing.quarantine_activity_payloads(t.activity_payloads),
+        payload_parsing.quarantine_weather_payloads(t.weather_payloads),
+        body.validate_body_entries(t.body_entries))
+
+
+# --- quality ---------------------------------------------------------------------
+
+def out_of_range_activities(spark: SparkSession, base: str, oldest: dt.date = settings.OLDEST,
+                            as_of: dt.date = settings.AS_OF) -> DataFrame:
+    """Landed activities outside the accepted date range."""
+    return quality.out_of_range_activities(_t(spark, base).activity_landed, oldest, as_of)
+
+
+def raw_constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Declared-constraint violations of the landed tables."""
+    t = _t(spark, base)
+    return quality.raw_constraint_violations(t.activity_landed, t.weather_landed, t.body_log)
+
+
+def source_freshness(spark: SparkSession, base: str, now: dt.datetime = settings.NOW) -> DataFrame:
+    """Age of each source's newest load."""
+    t = _t(spark, base)
+    return quality.source_freshness(t.activity_landed, t.weather_landed, t.body_log, now)
+
+
+def all_marts(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
+              oldest: dt.date = settings.OLDEST) -> dict[str, DataFrame]:
+    """Lazy plans of every mart over the same tables."""
+    t = _t(spark, base)
+    daily = build_daily(spark, base, as_of, oldest)
+    return {
+        "load_series": series.load_series(t.activity_landed, as_of, oldest),
+        "daily_mart": daily,
+        "weekly_mart": marts.weekly_mart(daily, t.targets),
+        "monthly_mart": marts.monthly_mart(daily, t.targets),
+        "yearly_mart": marts.yearly_mart(daily, t.activity_landed, oldest),
+        "activity_diary": staging.activity_diary(t.activity_landed, ordered=False),
+    }
+
+
+def mart_key_tests(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
+                   oldest: dt.date = settings.OLDEST) -> DataFrame:
+    """Key tests of every mart; empty when all pass."""
+    return quality.mart_key_tests(all_marts(spark, base, as_of, oldest))
+
+
+def reconcile_provider_load(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
+                            oldest: dt.date = settings.OLDEST) -> DataFrame:
+    """Computed against provider CTL/ATL, by single- and multi-activity days."""
+    t = _t(spark, base)
+    return quality.reconcile_provider_load(t.activity_landed, series.load_series(t.activity_landed, as_of, oldest),
+                                           oldest)
+
+
+# --- analysis --------------------------------------------------------------------
+
+def _form(spark, base, as_of=settings.AS_OF, oldest=settings.OLDEST) -> DataFrame:
+    t = _t(spark, base)
+    return analysis.activity_form(t.activity_landed, series.load_series(t.activity_landed, as_of, oldest))
+
+
+def activity_form(spark: SparkSession, base: str) -> DataFrame:
+    """Each activity with its day's TSB, CTL and ATL."""
+    return _form(spark, base)
+
+
+def form_vs_efficiency(spark: SparkSession, base: str) -> DataFrame:
+    """Per-athlete Pearson test of TSB against efficiency factor."""
+    return analysis.form_vs_efficiency(_form(spark, base))
+
+
+def form_vs_efficiency_pooled(spark: SparkSession, base: str) -> DataFrame:
+    """Pooled Pearson test of TSB against efficiency factor."""
+    return analysis.form_vs_efficiency(_form(spark, base), pooled=True)
+
+
+def speed_residuals(spark: SparkSession, base: str) -> DataFrame:
+    """Speed and TSB residuals after each athlete's line on elevation gain."""
+    return analysis.speed_residuals(_form(spark, base))
+
+
+def form_vs_speed_partial(spark: SparkSession, base: str) -> DataFrame:
+    """Raw and elevation-controlled correlation of speed with TSB."""
+    return analysis.form_vs_speed_partial(_form(spark, base))
+
+
+def required_sample_size(spark: SparkSession, base: str) -> DataFrame:
+    """Sample size needed to detect each athlete's TSB-efficiency correlation."""
+    return analysis.required_sample_size(analysis.form_vs_efficiency(_form(spark, base)))
+
+
+def _daily(spark, base):
+    return build_daily(spark, base)
+
+
+def activity_vs_temperature(spark: SparkSession, base: str) -> DataFrame:
+    """Point-biserial test of active days against temperature."""
+    return analysis.activity_vs_temperature(_daily(spark, base))
+
+
+def rain_activity_crosstab(spark: SparkSession, base: str) -> DataFrame:
+    """Days by rain day and active day."""
+    return analysis.rain_activity_crosstab(_daily(spark, base))
+
+
+def rain_activity_chi2(spark: SparkSession, base: str) -> DataFrame:
+    """Yates-corrected chi-square test of rain days against active days."""
+    return analysis.rain_activity_chi2(_daily(spark, base))
+
+
+def rain_active_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Active rate on rainy and dry days."""
+    return analysis.rain_active_rate(_daily(spark, base))
+
+
+def indoor_only_days(spark: SparkSession, base: str) -> DataFrame:
+    """Active days without an outdoor-type activity."""
+    return analysis.indoor_only_days(_daily(spark, base))
+
+
+def cycling_day_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Cycling days with weather and form."""
+    return analysis.cycling_day_weather(_t(spark, base).activity_landed, _daily(spark, base))
+
+
+def cycling_outdoor_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of cycling days with an outdoor ride."""
+    return analysis.cycling_outdoor_share(_t(spark, base).activity_landed)
+
+
+def weekday_activity_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Active rate per weekday."""
+    return analysis.weekday_activity_rate(_daily(spark, base))
+
+
+def activity_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Activities per athlete and type."""
+    return analysis.activity_type_counts(staging.activity_diary(_t(spark, base).activity_landed, ordered=False))
+
+
+def null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """NULL counts per column of the diary and the daily mart."""
+    return analysis.null_profile({
+        "activity_diary": staging.activity_diary(_t(spark, base).activity_landed, ordered=False),
+        "daily_mart": _daily(spark, base)})
+
+
+def describe_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Summary statistics of daily metrics per athlete."""
+    return analysis.describe_daily_metrics(_daily(spark, base))
+
+
+def weekly_target_attainment(spark: SparkSession, base: str) -> DataFrame:
+    """Athletes below, within and above weekly targets, per week."""
+    return analysis.weekly_target_attainment(marts.weekly_mart(_daily(spark, base), _t(spark, base).targets))
+
+
+def activities_in_range(spark: SparkSession, base: str, athlete_id: str = "a1000001",
+                        lo: dt.date = dt.date(2026, 1, 1), hi: dt.date | None = dt.date(2027, 1, 1)) -> DataFrame:
+    """Drill-down into one athlete's diary over a half-open date range (one day when ``hi`` is None)."""
+    diary = staging.activity_diary(_t(spark, base).activity_landed, ordered=False)
+    return analysis.activities_in_range(diary, athlete_id, lo, hi)
+
+
+def training_gaps(spark: SparkSession, base: str, min_days: int = settings.MIN_GAP_DAYS) -> DataFrame:
+    """Breaks between consecutive active dates."""
+    return analysis.training_gaps(_t(spark, base).activity_landed, min_days)
+
+
+def _diary(spark, base):
+    return staging.activity_diary(_t(spark, base).activity_landed, ordered=False)
+
+
+def metric_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Coverage of power and heart-rate metrics per athlete and month."""
+    return analysis.metric_coverage(_diary(spark, base))
+
+
+def segment_means(spark: SparkSession, base: str) -> DataFrame:
+    """Metric means before and after the training break."""
+    return analysis.segment_means(_diary(spark, base))
+
+
+def segment_welch_test(spark: SparkSession, base: str) -> DataFrame:
+    """Welch's t-test of before against after the break."""
+    return analysis.segment_welch_test(_diary(spark, base))
+
+
+def segment_change(spark: SparkSession, base: str) -> DataFrame:
+    """Percentage change of metric means across the break."""
+    return analysis.segment_change(analysis.segment_means(_diary(spark, base)))
+
+
+def segment_trend_test(spark: SparkSession, base: str) -> DataFrame:
+    """Trend of metrics after the break."""
+    return analysis.segment_trend_test(_diary(spark, base))
+
+
+def segment_monthly_means(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly metric means after the break."""
+    return analysis.segment_monthly_means(_diary(spark, base))
+
+
+def power_confound_check(spark: SparkSession, base: str) -> DataFrame:
+    """Session length, intensity and load across the break on activities with power."""
+    return analysis.power_confound_check(_diary(spark, base))
+
+
+# --- backtests -------------------------------------------------------------------
+
+def holdout_summary(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+    """Test period size and active rates per athlete."""
+    return backtest.holdout_summary(_daily(spark, base), holdout_days)
+
+
+def load_baseline_predictions(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+    """Naive load forecasts per athlete and day."""
+    return backtest.load_baseline_predictions(_daily(spark, base), holdout_days)
+
+
+def load_backtest_mae(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+    """Mean absolute error of each load baseline over the test period."""
+    return backtest.load_backtest_mae(backtest.load_baseline_predictions(_daily(spark, base), holdout_days))
+
+
+def activity_baseline_predictions(spark: SparkSession, base: str,
+                                  holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+    """Naive active-day forecasts per athlete and day."""
+    return backtest.activity_baseline_predictions(_daily(spark, base), holdout_days)
+
+
+def activity_backtest_scores(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+    """Accuracy, precision, recall and F1 of each activity baseline."""
+    return backtest.activity_backtest_scores(backtest.activity_baseline_predictions(_daily(spark, base), holdout_days))
+
+
+# --- export ----------------------------------------------------------------------
+
+def _export_sets(m: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {"daily": m["daily_mart"], "weekly": m["weekly_mart"], "monthly": m["monthly_mart"],
+            "yearly": m["yearly_mart"], "activities": m["activity_diary"]}
+
+
+def export_dashboard_json(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """Per athlete and dataset, the mart rows as an ordered JSON array; files written only when key tests pass."""
+    m = all_marts(spark, base)
+    exported = export.export_dashboard_json(_export_sets(m))
+    if write:
+        if quality.mart_key_tests(m).limit(1).count():
+            raise ValueError("key tests failed; dashboards not published")
+        written = write_table(spark, exported, "dashboard_json")
+        export.write_dashboard_files(written, f"{settings.warehouse_root(spark)}/dashboards/{settings.run_id()}")
+        return written
+    return exported
+
+
+def changed_exports(spark: SparkSession, base: str, now: dt.datetime = settings.NOW) -> DataFrame:
+    """Athlete datasets that change when the fetched payloads are applied."""
+    t = _t(spark, base)
+    before = _export_sets(all_marts(spark, base))
+    acts = upsert.ingest_activities(t.activity_landed, t.activity_payloads, now)
+    weather = upsert.ingest_weather(t.weather_landed, t.weather_payloads, now)
+    after = _export_sets(marts_from(acts, weather, t.athletes, t.body_log, t.targets))
+    return export.changed_exports(before, after)
+
+
+def marts_from(activities: DataFrame, weather: DataFrame, athletes: DataFrame, body_log: DataFrame,
+               targets: DataFrame, as_of: dt.date = settings.AS_OF, oldest: dt.date = settings.OLDEST):
+    """Every mart from given tables (lazy)."""
+    daily = marts.daily_mart(activities, weather, athletes, body_log, targets, as_of, oldest)
+    return {
+        "load_series": series.load_series(activities, as_of, oldest),
+        "daily_mart": daily,
+        "weekly_mart": marts.weekly_mart(daily, targets),
+        "monthly_mart": marts.monthly_mart(daily, targets),
+        "yearly_mart": marts.yearly_mart(daily, activities, oldest),
+        "activity_diary": staging.activity_diary(activities, ordered=False),
+    }
