@@ -43,28 +43,52 @@ def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str], co
 
 
 def apply_reduced(stored: DataFrame, reduced: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                  keep_first: Sequence[str] = (), stamp: dict[str, Column] | None = None) -> DataFrame:
-    """Merge a reduced batch into the stored table; output has the stored table's columns and order."""
+                  keep_first: Sequence[str] = (), stamp: dict[str, Column] | None = None,
+                  track_order: bool = False) -> DataFrame:
+    """Merge a reduced batch into the stored table; output has the stored table's columns and order.
+
+    With ``track_order`` the stored table carries ``_last_ord`` and
+    ``_first_ord`` (the order keys of the rows that supplied its values; NULL
+    for rows that were landed before any batch), and the output keeps them
+    up to date.  A batch row then only replaces values that came from an
+    earlier row, so batches can be applied in any arrival order.
+    """
     stamp = stamp or {}
-    out_cols = stored.columns
+    meta = ["_last_ord", "_first_ord"]
+    out_cols = [c for c in stored.columns if c not in meta]
+    if track_order and "_last_ord" not in stored.columns:
+        stored = stored.withColumn("_last_ord", F.lit(None).cast(reduced.schema["last_ord"].dataType))
+        stored = stored.withColumn("_first_ord", F.lit(None).cast(reduced.schema["last_ord"].dataType))
     b = reduced.select(*keys, *[F.col(f"last.{c}").alias(f"_b_{c}") for c in columns],
-                       *[F.col(f"first.{c}").alias(f"_f_{c}") for c in keep_first], F.lit(True).alias("_hit"))
+                       *[F.col(f"first.{c}").alias(f"_f_{c}") for c in keep_first],
+                       F.col("last_ord").alias("_b_last_ord"),
+                       (F.col("first_ord") if keep_first else F.col("last_ord")).alias("_b_first_ord"),
+                       F.lit(True).alias("_hit"))
     # Stored rows, with the batch's values where the key was fetched.
     left = stored.join(b, list(keys), "left")
     hit = F.col("_hit").isNotNull()
+    if track_order:
+        newer = hit & (F.col("_last_ord").isNull() | (F.col("_b_last_ord") > F.col("_last_ord")))
+        earlier = hit & F.col("_first_ord").isNotNull() & (F.col("_b_first_ord") < F.col("_first_ord"))
+    else:
+        newer, earlier = hit, F.lit(False)
 
     def pick(c: str) -> Column:
         if c in keys:
             return F.col(c)
         if c in keep_first:
-            return F.col(c)
+            return F.when(earlier, F.col(f"_f_{c}")).otherwise(F.col(c))
         if c in stamp:
             return F.when(hit, stamp[c]).otherwise(F.col(c))
         if c in columns:
-            return F.when(hit, F.col(f"_b_{c}")).otherwise(F.col(c))
+            return F.when(newer, F.col(f"_b_{c}")).otherwise(F.col(c))
         return F.col(c)
 
-    kept = left.select(*[pick(c).alias(c) for c in out_cols])
+    extra = []
+    if track_order:
+        extra = [F.when(newer, F.col("_b_last_ord")).otherwise(F.col("_last_ord")).alias("_last_ord"),
+                 F.when(earlier, F.col("_b_first_ord")).otherwise(F.col("_first_ord")).alias("_first_ord")]
+    kept = left.select(*[pick(c).alias(c) for c in out_cols], *extra)
     # Keys seen only in the batch.
     new = b.join(stored.select(*keys), list(keys), "left_anti")
 
@@ -79,14 +103,16 @@ def apply_reduced(stored: DataFrame, reduced: DataFrame, keys: Sequence[str], co
             return F.col(f"_b_{c}")
         return F.lit(None)
 
-    fresh = new.select(*[pick_new(c).cast(stored.schema[c].dataType).alias(c) for c in out_cols])
+    extra_new = [F.col("_b_last_ord").alias("_last_ord"), F.col("_b_first_ord").alias("_first_ord")] if track_order else []
+    fresh = new.select(*[pick_new(c).cast(stored.schema[c].dataType).alias(c) for c in out_cols], *extra_new)
     return kept.unionByName(fresh)
 
 
 ACTIVITY_ORDER = ("fetched_at", "payload_id", "position")
 
 
-def upsert_activities(stored: DataFrame, records: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:
+def upsert_activities(stored: DataFrame, records: DataFrame, now: dt.datetime = settings.NOW,
+                      track_order: bool = False) -> DataFrame:
     """Insert or update parsed activity records on ``activity_id``.
 
     The last record by (fetched_at, payload_id, position) supplies every column
@@ -97,7 +123,7 @@ def upsert_activities(stored: DataFrame, records: DataFrame, now: dt.datetime =
     columns = [n for n, _, _ in schemas.ACTIVITY_FIELDS if n not in ("activity_id", "athlete_id")] + ["raw_json"]
     reduced = reduce_batch(records, ["activity_id"], ACTIVITY_ORDER, columns, keep_first=["athlete_id"])
     return apply_reduced(stored, reduced, ["activity_id"], columns, keep_first=["athlete_id"],
-                         stamp={"pulled_at": F.lit(now).cast("timestamp")})
+                         stamp={"pulled_at": F.lit(now).cast("timestamp")}, track_order=track_order)
 
 
 def ingest_activities(stored: DataFrame, payloads: DataFrame, now: dt.datetime = settings.NOW,
@@ -110,7 +136,8 @@ WEATHER_ORDER = ("fetched_at", "fetch_id")
 WEATHER_REPLACED = [n for n, _ in schemas.WEATHER_MEASURES] + ["raw_json"]
 
 
-def upsert_weather(stored: DataFrame, days: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:
+def upsert_weather(stored: DataFrame, days: DataFrame, now: dt.datetime = settings.NOW,
+                   track_order: bool = False) -> DataFrame:
     """Upsert exploded weather days on (location_id, weather_date).
 
     The last row by (fetched_at, fetch_id) replaces the four measures and
@@ -119,7 +146,7 @@ def upsert_weather(stored: DataFrame, days: DataFrame, now: dt.datetime = settin
     keys = ["location_id", "weather_date"]
     reduced = reduce_batch(days, keys, WEATHER_ORDER, WEATHER_REPLACED, keep_first=["latitude", "longitude"])
     return apply_reduced(stored, reduced, keys, WEATHER_REPLACED, keep_first=["latitude", "longitude"],
-                         stamp={"pulled_at": F.lit(now).cast("timestamp")})
+                         stamp={"pulled_at": F.lit(now).cast("timestamp")}, track_order=track_order)
 
 
 def ingest_weather(stored: DataFrame, fetches: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:
@@ -131,7 +158,7 @@ BODY_ORDER = ("entered_at", "entry_id")
 BODY_REPLACED = ["weight_kg", "body_fat_pct", "muscle_mass_kg", "logged_at"]
 
 
-def upsert_body_log(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+def upsert_body_log(stored: DataFrame, accepted: DataFrame, track_order: bool = False) -> DataFrame:
     """Upsert accepted body entries on (athlete_id, log_date); the last entry replaces the whole day.
 
     ``accepted`` has athlete_id, log_date, the three readings, entered_at and entry_id.
@@ -139,4 +166,4 @@ def upsert_body_log(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     batch = accepted.withColumn("logged_at", F.col("entered_at"))
     keys = ["athlete_id", "log_date"]
     reduced = reduce_batch(batch, keys, BODY_ORDER, BODY_REPLACED)
-    return apply_reduced(stored, reduced, keys, BODY_REPLACED)
+    return apply_reduced(stored, reduced, keys, BODY_REPLACED, track_order=track_order)

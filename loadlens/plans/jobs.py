@@ -479,3 +479,29 @@ def marts_from(activities: DataFrame, weather: DataFrame, athletes: DataFrame, b
         "yearly_mart": marts.yearly_mart(daily, activities, oldest),
         "activity_diary": staging.activity_diary(activities, ordered=False),
     }
+
+
+# --- streams and the scheduled refresh -------------------------------------------
+
+def stream_activity_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Activity payloads applied as a stream; returns the final landed table."""
+    from loadlens.streaming import ingest
+    return ingest.stream_activity_ingest(spark, base)
+
+
+def stream_weather_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Weather fetches applied as a stream; returns the final landed table."""
+    from loadlens.streaming import ingest
+    return ingest.stream_weather_ingest(spark, base)
+
+
+def stream_body_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Body entries validated and applied as a stream; returns the final body log."""
+    from loadlens.streaming import ingest
+    return ingest.stream_body_entries(spark, base)
+
+
+def full_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest, rebuild, test and export in one run; returns the published tables and their row counts."""
+    from loadlens.plans import refresh
+    return refresh.full_refresh(spark, base)

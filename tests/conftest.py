@@ -38,8 +38,8 @@ def spark():
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loadlens-ckpt-"))
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loadlens-ckpt-"))
     # Each test session writes its tables below a fresh folder of its own.
     spark.conf.set("loadlens.warehouse", tempfile.mkdtemp(prefix="loadlens-wh-"))
     yield spark
