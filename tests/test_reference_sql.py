@@ -1,0 +1,24 @@
+"""Each report with an independent SQL statement gives the same rows as the SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from loadlens.plans import jobs, reference_sql
+from tests.compare import assert_same_rows, duckdb_rows
+
+SQL = reference_sql.all_sql()
+
+JOBS = {
+    "validated_targets": jobs.validated_target_bands,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_sql(spark, data_dir, name, folder):
+    base = f"{data_dir}/{folder}"
+    job = JOBS.get(name) or getattr(jobs, name)
+    df = job(spark, base)
+    cols, rows = duckdb_rows(SQL[name], base)
+    assert_same_rows(df.collect(), df.columns, rows, cols)
