@@ -30,7 +30,12 @@ def unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str
 
 
 def pearson_test(df: DataFrame, x: str, y: str, keys: Sequence[str] = settings.KEYS) -> DataFrame:
-    """n, r and two-sided p of x against y per group, over rows where both are non-null."""
+    """n, r and two-sided p of x against y per group, over rows where both are non-null.
+
+    Grouped, only groups with at least one complete row appear; pooled (no
+    keys), the single row is always present.
+    """
+    df = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     g = df.groupBy(*keys) if keys else df.groupBy()
     agg = g.agg(F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
                 F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"))

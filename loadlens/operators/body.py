@@ -53,7 +53,7 @@ def validate_body_entries(entries: DataFrame) -> DataFrame:
     ok = reason.isNull()
     return entries.select(
         "entry_id", "athlete_id",
-        F.when(ok, log_date).alias("log_date"),
+        log_date.alias("log_date"),
         F.when(ok, F.round(weight.cast("decimal(20,10)"), 2)).cast(schemas.WEIGHT).alias("weight_kg"),
         F.when(ok, F.round(fat.cast("decimal(20,10)"), 1)).cast(schemas.BODY_FAT).alias("body_fat_pct"),
         F.when(ok, F.round(muscle.cast("decimal(20,10)"), 2)).cast(schemas.MUSCLE).alias("muscle_mass_kg"),

@@ -88,7 +88,13 @@ def source_freshness(activities: DataFrame, weather: DataFrame, body_log: DataFr
     now_c = F.lit(now).cast("timestamp")
 
     def one(df, source, col, local=False):
-        newest = F.max(F.col(col).cast("timestamp") if local else F.col(col))
+        c = F.col(col)
+        if local:
+            # A wall-clock time read as UTC, independent of the session time zone.
+            c = F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                     F.second(c) + (F.unix_micros(c.cast("timestamp")) % 1000000) / 1e6,
+                                     F.lit("UTC"))
+        newest = F.max(c)
         return df.agg(newest.alias("newest_load")).select(
             F.lit(source).alias("source"), "newest_load",
             ((F.unix_micros(now_c) - F.unix_micros("newest_load")) / 3.6e9).alias("age_hours"))

@@ -111,7 +111,7 @@ def counted_activities(staged: DataFrame, oldest: dt.date = settings.OLDEST) ->
         staged.where(
             F.col("athlete_id").isNotNull()
             & F.col("start_date_local").isNotNull()
-            & (F.col("start_date_local") >= F.lit(dt.datetime.combine(oldest, dt.time())).cast("timestamp_ntz"))
+            & (F.col("start_date_local") >= F.lit(oldest).cast("timestamp_ntz"))
         )
         .withColumn("activity_date", F.to_date("start_date_local"))
     )

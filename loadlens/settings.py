@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 # Reporting date that replaces "today" and the earliest local date that counts.
 AS_OF = _dt.date(2027, 1, 6)
 OLDEST = _dt.date(2000, 1, 1)
-# Load time stamped on rows touched by an ingest run (UTC).
-NOW = _dt.datetime(2027, 1, 6, 0, 0, 0)
+# Load time stamped on rows touched by an ingest run; time-zone aware so it is
+# the same instant whatever the driver's local zone.
+NOW = _dt.datetime(2027, 1, 6, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 # Exponential time constants, in days, of fitness (CTL) and fatigue (ATL).
 CTL_DAYS = 42
