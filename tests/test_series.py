@@ -109,3 +109,47 @@ def test_partition_count_changes_nothing(spark):
     a = series.load_series(acts, as_of=D0 + dt.timedelta(days=70))
     b = series.load_series(acts.repartition(7), as_of=D0 + dt.timedelta(days=70))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_series_matches_step_loop_on_tables(spark, data_dir, folder):
+    """Whole tables, every athlete: the windowed series equals a day-by-day loop over the same activities."""
+    from loadlens.sources.tables import read_table
+
+    base = f"{data_dir}/{folder}"
+    acts = read_table(spark, base, "activity_landed")
+    as_of = dt.date(2027, 1, 6)
+    got = {(r.athlete_id, r.calendar_date): r for r in series.load_series(acts, as_of=as_of).collect()}
+    rows = acts.where(F.col("athlete_id").isNotNull() & F.col("start_date_local").isNotNull()).select(
+        "athlete_id", "activity_id", "start_date_local", "training_load", "ctl", "atl").collect()
+    by_athlete = {}
+    for r in rows:
+        if r.start_date_local.date() >= dt.date(2000, 1, 1):
+            by_athlete.setdefault(r.athlete_id, []).append(r)
+    expected = 0
+    for ath, acts_ in by_athlete.items():
+        d0 = min(r.start_date_local.date() for r in acts_)
+        first = max((r for r in acts_ if r.start_date_local.date() == d0),
+                    key=lambda r: (r.start_date_local, r.activity_id))
+        loads = {}
+        for r in acts_:
+            if r.training_load:
+                loads[r.start_date_local.date()] = loads.get(r.start_date_local.date(), 0.0) + r.training_load
+        ctl, atl = first.ctl, first.atl
+        n = (max(d0, as_of) - d0).days + 1
+        for t in range(n):
+            day = d0 + dt.timedelta(days=t)
+            g = got[(ath, day)]
+            if t == 0:
+                assert g.tsb is None
+                assert g.daily_training_load == (None if d0 > as_of else loads.get(day, 0.0))
+            else:
+                x = loads.get(day, 0.0)
+                tsb = None if ctl is None or atl is None else ctl - atl
+                ctl = None if ctl is None else ctl + (x - ctl) / 42
+                atl = None if atl is None else atl + (x - atl) / 7
+                assert (g.tsb is None) == (tsb is None) and (tsb is None or abs(g.tsb - tsb) < 1e-9)
+            assert (g.ctl is None) == (ctl is None) and (ctl is None or abs(g.ctl - ctl) < 1e-9)
+            assert (g.atl is None) == (atl is None) and (atl is None or abs(g.atl - atl) < 1e-9)
+            expected += 1
+    assert expected == len(got)
