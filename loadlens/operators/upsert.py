@@ -7,7 +7,8 @@ first row in that order (the stored row when there is one); touched keys get
 the load stamp.  Nothing is deleted.
 
 Plan shape: the batch is reduced to one row per key first (a partial
-aggregate over the batch only).  The stored table is then *left*-joined to
+aggregate over the batch only); reduced batches can themselves be combined,
+which is how streaming ingest accumulates micro-batches.  The stored table is then *left*-joined to
 that small result - Spark's adaptive execution broadcasts it when it is small,
 so the big stored table is not shuffled - and new keys are found with an
 anti-join that reads only the stored key columns.  Both reductions are order
@@ -42,53 +43,38 @@ def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return batch.groupBy(*keys).agg(*aggs)
 
 
-def apply_reduced(stored: DataFrame, reduced: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                  keep_first: Sequence[str] = (), stamp: dict[str, Column] | None = None,
-                  track_order: bool = False) -> DataFrame:
-    """Merge a reduced batch into the stored table; output has the stored table's columns and order.
-
-    With ``track_order`` the stored table carries ``_last_ord`` and
-    ``_first_ord`` (the order keys of the rows that supplied its values; NULL
-    for rows that were landed before any batch), and the output keeps them
-    up to date.  A batch row then only replaces values that came from an
-    earlier row, so batches can be applied in any arrival order.
+def merge_reduced(reduced: DataFrame, keys: Sequence[str], keep_first: Sequence[str] = ()) -> DataFrame:
+    """Combine several reduced batches (stacked) into one row per key.
+
+    Reduction is associative, commutative and idempotent - last by order key,
+    first by order key - so batches may be combined in any order, and a batch
+    written twice changes nothing.
     """
+    aggs = [F.max_by("last", "last_ord").alias("last"), F.max("last_ord").alias("last_ord")]
+    if keep_first:
+        aggs += [F.min_by("first", "first_ord").alias("first"), F.min("first_ord").alias("first_ord")]
+    return reduced.groupBy(*keys).agg(*aggs)
+
+
+def apply_reduced(stored: DataFrame, reduced: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                  keep_first: Sequence[str] = (), stamp: dict[str, Column] | None = None) -> DataFrame:
+    """Merge a reduced batch into the stored table; output has the stored table's columns and order."""
     stamp = stamp or {}
-    meta = ["_last_ord", "_first_ord"]
-    out_cols = [c for c in stored.columns if c not in meta]
-    if track_order and "_last_ord" not in stored.columns:
-        stored = stored.withColumn("_last_ord", F.lit(None).cast(reduced.schema["last_ord"].dataType))
-        stored = stored.withColumn("_first_ord", F.lit(None).cast(reduced.schema["last_ord"].dataType))
+    out_cols = stored.columns
     b = reduced.select(*keys, *[F.col(f"last.{c}").alias(f"_b_{c}") for c in columns],
-                       *[F.col(f"first.{c}").alias(f"_f_{c}") for c in keep_first],
-                       F.col("last_ord").alias("_b_last_ord"),
-                       (F.col("first_ord") if keep_first else F.col("last_ord")).alias("_b_first_ord"),
-                       F.lit(True).alias("_hit"))
+                       *[F.col(f"first.{c}").alias(f"_f_{c}") for c in keep_first], F.lit(True).alias("_hit"))
     # Stored rows, with the batch's values where the key was fetched.
     left = stored.join(b, list(keys), "left")
     hit = F.col("_hit").isNotNull()
-    if track_order:
-        newer = hit & (F.col("_last_ord").isNull() | (F.col("_b_last_ord") > F.col("_last_ord")))
-        earlier = hit & F.col("_first_ord").isNotNull() & (F.col("_b_first_ord") < F.col("_first_ord"))
-    else:
-        newer, earlier = hit, F.lit(False)
 
     def pick(c: str) -> Column:
-        if c in keys:
-            return F.col(c)
-        if c in keep_first:
-            return F.when(earlier, F.col(f"_f_{c}")).otherwise(F.col(c))
         if c in stamp:
             return F.when(hit, stamp[c]).otherwise(F.col(c))
         if c in columns:
-            return F.when(newer, F.col(f"_b_{c}")).otherwise(F.col(c))
+            return F.when(hit, F.col(f"_b_{c}")).otherwise(F.col(c))
         return F.col(c)
 
-    extra = []
-    if track_order:
-        extra = [F.when(newer, F.col("_b_last_ord")).otherwise(F.col("_last_ord")).alias("_last_ord"),
-                 F.when(earlier, F.col("_b_first_ord")).otherwise(F.col("_first_ord")).alias("_first_ord")]
-    kept = left.select(*[pick(c).alias(c) for c in out_cols], *extra)
+    kept = left.select(*[pick(c).alias(c) for c in out_cols])
     # Keys seen only in the batch.
     new = b.join(stored.select(*keys), list(keys), "left_anti")
 
@@ -103,16 +89,14 @@ def apply_reduced(stored: DataFrame, reduced: DataFrame, keys: Sequence[str], co
             return F.col(f"_b_{c}")
         return F.lit(None)
 
-    extra_new = [F.col("_b_last_ord").alias("_last_ord"), F.col("_b_first_ord").alias("_first_ord")] if track_order else []
-    fresh = new.select(*[pick_new(c).cast(stored.schema[c].dataType).alias(c) for c in out_cols], *extra_new)
+    fresh = new.select(*[pick_new(c).cast(stored.schema[c].dataType).alias(c) for c in out_cols])
     return kept.unionByName(fresh)
 
 
 ACTIVITY_ORDER = ("fetched_at", "payload_id", "position")
 
 
-def upsert_activities(stored: DataFrame, records: DataFrame, now: dt.datetime = settings.NOW,
-                      track_order: bool = False) -> DataFrame:
+def upsert_activities(stored: DataFrame, records: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:
     """Insert or update parsed activity records on ``activity_id``.
 
     The last record by (fetched_at, payload_id, position) supplies every column
@@ -120,10 +104,21 @@ def upsert_activities(stored: DataFrame, records: DataFrame, now: dt.datetime =
     was landed before (even NULL), else the first record's.  ``pulled_at`` of a
     fetched id becomes ``now``.
     """
-    columns = [n for n, _, _ in schemas.ACTIVITY_FIELDS if n not in ("activity_id", "athlete_id")] + ["raw_json"]
-    reduced = reduce_batch(records, ["activity_id"], ACTIVITY_ORDER, columns, keep_first=["athlete_id"])
-    return apply_reduced(stored, reduced, ["activity_id"], columns, keep_first=["athlete_id"],
-                         stamp={"pulled_at": F.lit(now).cast("timestamp")}, track_order=track_order)
+    return apply_activity_batch(stored, reduce_activity_records(records), now)
+
+
+ACTIVITY_REPLACED = [n for n, _, _ in schemas.ACTIVITY_FIELDS if n not in ("activity_id", "athlete_id")] + ["raw_json"]
+
+
+def reduce_activity_records(records: DataFrame) -> DataFrame:
+    """Parsed activity records reduced to one row per activity_id."""
+    return reduce_batch(records, ["activity_id"], ACTIVITY_ORDER, ACTIVITY_REPLACED, keep_first=["athlete_id"])
+
+
+def apply_activity_batch(stored: DataFrame, reduced: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:
+    """Apply reduced activity records to the stored table."""
+    return apply_reduced(stored, reduced, ["activity_id"], ACTIVITY_REPLACED, keep_first=["athlete_id"],
+                         stamp={"pulled_at": F.lit(now).cast("timestamp")})
 
 
 def ingest_activities(stored: DataFrame, payloads: DataFrame, now: dt.datetime = settings.NOW,
@@ -136,17 +131,27 @@ WEATHER_ORDER = ("fetched_at", "fetch_id")
 WEATHER_REPLACED = [n for n, _ in schemas.WEATHER_MEASURES] + ["raw_json"]
 
 
-def upsert_weather(stored: DataFrame, days: DataFrame, now: dt.datetime = settings.NOW,
-                   track_order: bool = False) -> DataFrame:
+def upsert_weather(stored: DataFrame, days: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:
     """Upsert exploded weather days on (location_id, weather_date).
 
     The last row by (fetched_at, fetch_id) replaces the four measures and
     ``raw_json``; latitude and longitude keep the first row's values.
     """
-    keys = ["location_id", "weather_date"]
-    reduced = reduce_batch(days, keys, WEATHER_ORDER, WEATHER_REPLACED, keep_first=["latitude", "longitude"])
-    return apply_reduced(stored, reduced, keys, WEATHER_REPLACED, keep_first=["latitude", "longitude"],
-                         stamp={"pulled_at": F.lit(now).cast("timestamp")}, track_order=track_order)
+    return apply_weather_batch(stored, reduce_weather_days(days), now)
+
+
+WEATHER_KEYS = ["location_id", "weather_date"]
+
+
+def reduce_weather_days(days: DataFrame) -> DataFrame:
+    """Exploded weather days reduced to one row per (location_id, weather_date)."""
+    return reduce_batch(days, WEATHER_KEYS, WEATHER_ORDER, WEATHER_REPLACED, keep_first=["latitude", "longitude"])
+
+
+def apply_weather_batch(stored: DataFrame, reduced: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:
+    """Apply reduced weather days to the stored table."""
+    return apply_reduced(stored, reduced, WEATHER_KEYS, WEATHER_REPLACED, keep_first=["latitude", "longitude"],
+                         stamp={"pulled_at": F.lit(now).cast("timestamp")})
 
 
 def ingest_weather(stored: DataFrame, fetches: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:
@@ -158,12 +163,23 @@ BODY_ORDER = ("entered_at", "entry_id")
 BODY_REPLACED = ["weight_kg", "body_fat_pct", "muscle_mass_kg", "logged_at"]
 
 
-def upsert_body_log(stored: DataFrame, accepted: DataFrame, track_order: bool = False) -> DataFrame:
+def upsert_body_log(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """Upsert accepted body entries on (athlete_id, log_date); the last entry replaces the whole day.
 
     ``accepted`` has athlete_id, log_date, the three readings, entered_at and entry_id.
     """
+    return apply_body_batch(stored, reduce_body_entries(accepted))
+
+
+BODY_KEYS = ["athlete_id", "log_date"]
+
+
+def reduce_body_entries(accepted: DataFrame) -> DataFrame:
+    """Accepted body entries reduced to one row per (athlete_id, log_date)."""
     batch = accepted.withColumn("logged_at", F.col("entered_at"))
-    keys = ["athlete_id", "log_date"]
-    reduced = reduce_batch(batch, keys, BODY_ORDER, BODY_REPLACED)
-    return apply_reduced(stored, reduced, keys, BODY_REPLACED, track_order=track_order)
+    return reduce_batch(batch, BODY_KEYS, BODY_ORDER, BODY_REPLACED)
+
+
+def apply_body_batch(stored: DataFrame, reduced: DataFrame) -> DataFrame:
+    """Apply reduced body entries to the stored log."""
+    return apply_reduced(stored, reduced, BODY_KEYS, BODY_REPLACED)

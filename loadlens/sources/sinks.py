@@ -25,7 +25,7 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
+def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -45,7 +45,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def current_version(self) -> str | None:
-        names = sorted(n for n in _list_names(self.spark, f"{self.root}/_published") if not n.startswith("."))
+        names = sorted(n for n in list_names(self.spark, f"{self.root}/_published") if not n.startswith("."))
         return names[-1] if names else None
 
     def current_path(self) -> str | None:
