@@ -228,9 +228,13 @@ def source_freshness(spark: SparkSession, base: str, now: dt.datetime = settings
 
 def all_marts(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
               oldest: dt.date = settings.OLDEST) -> dict[str, DataFrame]:
-    """Lazy plans of every mart over the same tables."""
+    """Plans of every mart over the same tables.
+
+    The daily mart feeds three rollups, so it is checkpointed to the shared
+    checkpoint folder once instead of being recomputed in every branch.
+    """
     t = _t(spark, base)
-    daily = build_daily(spark, base, as_of, oldest)
+    daily = build_daily(spark, base, as_of, oldest).checkpoint()
     return {
         "load_series": series.load_series(t.activity_landed, as_of, oldest),
         "daily_mart": daily,
@@ -469,8 +473,8 @@ def changed_exports(spark: SparkSession, base: str, now: dt.datetime = settings.
 
 def marts_from(activities: DataFrame, weather: DataFrame, athletes: DataFrame, body_log: DataFrame,
                targets: DataFrame, as_of: dt.date = settings.AS_OF, oldest: dt.date = settings.OLDEST):
-    """Every mart from given tables (lazy)."""
-    daily = marts.daily_mart(activities, weather, athletes, body_log, targets, as_of, oldest)
+    """Every mart from given tables; the daily mart is checkpointed as in :func:`all_marts`."""
+    daily = marts.daily_mart(activities, weather, athletes, body_log, targets, as_of, oldest).checkpoint()
     return {
         "load_series": series.load_series(activities, as_of, oldest),
         "daily_mart": daily,

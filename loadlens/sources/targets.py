@@ -48,11 +48,15 @@ class TargetError(ValueError):
 def target_bands(targets: DataFrame, period: str) -> dict[str, tuple[int | None, int | None]]:
     """Bounds per metric for ``period``; refuses when a band is missing or repeated.
 
-    The six-row check is collected to the driver (a fixed, tiny result) so a
-    mart can inline the bounds as literals instead of joining a table.
+    The check is one small aggregate over the band table, collected to the
+    driver (at most one row per metric), so a mart can inline the bounds as
+    literals instead of joining a table.
     """
-    rows = validated_targets(targets).where(F.col("period") == period).collect()
-    bad = [f"{r.metric}/{r.period} has {r.band_count} bands" for r in rows if not r.ok]
+    rows = {r.metric: r for r in targets.where(F.col("period") == period).groupBy("metric").agg(
+        F.count(F.lit(1)).alias("band_count"), F.min("target_min").alias("target_min"),
+        F.min("target_max").alias("target_max")).collect()}
+    bad = [f"{m}/{period} has {rows[m].band_count if m in rows else 0} bands"
+           for m in METRICS if m not in rows or rows[m].band_count != 1]
     if bad:
         raise TargetError("refusing to build: " + "; ".join(bad))
-    return {r.metric: (r.target_min, r.target_max) for r in rows}
+    return {m: (rows[m].target_min, rows[m].target_max) for m in METRICS}
