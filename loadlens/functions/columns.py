@@ -6,6 +6,9 @@ code generation.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -78,19 +81,24 @@ def is_number_text(c) -> Column:
     return col(c).rlike(r"^[+-]?(\p{Nd}+(\.\p{Nd}*)?|\.\p{Nd}+)([eE][+-]?\p{Nd}+)?$")
 
 
+def _decimal_digit_table() -> tuple[str, str]:
+    """Every non-ASCII Unicode decimal digit (category Nd) and its ASCII value, from the Unicode database."""
+    src, dst = [], []
+    for cp in range(0x80, sys.maxunicode + 1):
+        ch = chr(cp)
+        if unicodedata.category(ch) == "Nd":
+            src.append(ch)
+            dst.append(str(unicodedata.decimal(ch)))
+    return "".join(src), "".join(dst)
+
+
+_DIGITS = _decimal_digit_table()
+
+
 def ascii_digits(c) -> Column:
-    """Map decimal digits of other scripts (full-width, Arabic-Indic, ...) to ASCII.
+    """Map decimal digits of any script (full-width, Arabic-Indic, ...) to ASCII.
 
     Spark's number casts accept only ASCII digits, so typed-in text is
-    normalised first.  The common digit blocks are translated with one
-    ``translate`` call.
+    normalised first with one ``translate`` over the whole Unicode digit table.
     """
-    src, dst = [], []
-    # Zero code points of the Unicode decimal digit blocks people type in.
-    zeros = [0x0660, 0x06F0, 0x07C0, 0x0966, 0x09E6, 0x0A66, 0x0AE6, 0x0B66, 0x0BE6, 0x0C66,
-             0x0CE6, 0x0D66, 0x0DE6, 0x0E50, 0x0ED0, 0x0F20, 0x1040, 0x17E0, 0x1810, 0xFF10]
-    for z in zeros:
-        for i in range(10):
-            src.append(chr(z + i))
-            dst.append(str(i))
-    return F.translate(col(c), "".join(src), "".join(dst))
+    return F.translate(col(c), _DIGITS[0], _DIGITS[1])

@@ -66,10 +66,11 @@ def load_backtest_mae(preds: DataFrame) -> DataFrame:
     """Mean absolute error per athlete and baseline over the test period, overall and on active and rest days."""
     t = preds.where(F.col("in_test")).unpivot(
         ["athlete_id", "actual", "is_active_day"], list(LOAD_BASELINES), "baseline", "pred")
-    t = t.where(F.col("pred").isNotNull() & F.col("actual").isNotNull())
-    err = F.abs(F.col("actual") - F.col("pred"))
+    # Rows without a prediction stay in the group so every baseline gets a row (n may be 0).
+    ok = F.col("pred").isNotNull() & F.col("actual").isNotNull()
+    err = F.when(ok, F.abs(F.col("actual") - F.col("pred")))
     return t.groupBy("athlete_id", "baseline").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(err).alias("mae_all"),
+        F.count_if(ok).alias("n"), F.avg(err).alias("mae_all"),
         F.avg(F.when(F.col("is_active_day"), err)).alias("mae_active_days"),
         F.avg(F.when(~F.col("is_active_day"), err)).alias("mae_inactive_days"))
 
@@ -99,10 +100,11 @@ def activity_backtest_scores(preds: DataFrame) -> DataFrame:
     """Accuracy, precision, recall and F1 per athlete and activity baseline over the test period."""
     t = preds.where(F.col("in_test")).select(
         "athlete_id", "actual", *[F.col(c).cast("boolean").alias(c) for c in ACTIVITY_BASELINES]).unpivot(
-        ["athlete_id", "actual"], list(ACTIVITY_BASELINES), "baseline", "pred").where(F.col("pred").isNotNull())
+        ["athlete_id", "actual"], list(ACTIVITY_BASELINES), "baseline", "pred")
+    # Rows without a prediction stay in the group so every baseline gets a row (n may be 0).
     act, pred = F.col("actual"), F.col("pred")
     g = t.groupBy("athlete_id", "baseline").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(act & pred).alias("tp"), F.count_if(~act & ~pred).alias("tn"),
+        F.count("pred").alias("n"), F.count_if(act & pred).alias("tp"), F.count_if(~act & ~pred).alias("tn"),
         F.count_if(~act & pred).alias("fp"), F.count_if(act & ~pred).alias("fn"))
     tp, tn, fp, fn, n = (F.col(c) for c in ("tp", "tn", "fp", "fn", "n"))
     prec = F.when(tp + fp > 0, tp / (tp + fp))

@@ -26,19 +26,30 @@ def _strip(c: str) -> Column:
     return F.regexp_replace(F.col(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
 
 
+def round_binary(c: Column, scale: int) -> Column:
+    """Round a double half-to-even on its exact binary value, as Python's ``round`` does.
+
+    ``format_number`` formats through Java's DecimalFormat, which rounds the
+    exact binary value; ``bround`` would round the shortest decimal text
+    instead (0.6865 * 100 is 68.64999... in binary, so the result is 68.6).
+    Grouping separators are removed before the cast back.
+    """
+    return F.regexp_replace(F.format_number(c, scale), ",", "").try_cast("double")
+
+
 def validate_body_entries(entries: DataFrame) -> DataFrame:
     """Accepted readings or a reject reason per entry.
 
     Checks run in order date, weight, body fat, muscle mass; the first failure
     is the reason and then the readings are NULL.  Body fat below 1 is a
     fraction and becomes ``value * 100`` rounded to one decimal (ties as the
-    binary value rounds); exactly 1 stays 1.
+    binary value rounds, see :func:`round_binary`); exactly 1 stays 1.
     """
     date_t, weight_t, fat_t, muscle_t = (_strip(c) for c in ("date_text", "weight_text", "body_fat_text", "muscle_mass_text"))
     log_date = F.when(date_t == "", F.to_date("entered_at")).when(date_t.rlike(_ISO_DATE), date_t.try_cast("date"))
     weight = _number(weight_t)
     fat_raw = _number(fat_t)
-    fat = F.when(fat_raw < 1, F.bround(fat_raw * 100, 1)).otherwise(fat_raw)
+    fat = F.when(fat_raw < 1, round_binary(fat_raw * 100, 1)).otherwise(fat_raw)
     muscle = _number(muscle_t)
 
     def inside(v, rng):

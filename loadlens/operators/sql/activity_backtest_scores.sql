@@ -43,10 +43,10 @@ preds AS (
   UNION ALL SELECT athlete_id, actual, 'clf_trailing7_rate', clf_trailing7_rate FROM preds WHERE in_test
   UNION ALL SELECT athlete_id, actual, 'clf_dow_rate', clf_dow_rate FROM preds WHERE in_test),
 c AS (
-  SELECT athlete_id, baseline, count(*) AS n,
+  SELECT athlete_id, baseline, count(pred) AS n,
          count(*) FILTER (WHERE actual AND pred) AS tp, count(*) FILTER (WHERE NOT actual AND NOT pred) AS tn,
          count(*) FILTER (WHERE NOT actual AND pred) AS fp, count(*) FILTER (WHERE actual AND NOT pred) AS fn
-  FROM long WHERE pred IS NOT NULL GROUP BY ALL),
+  FROM long GROUP BY ALL),
 s AS (
   SELECT *, CASE WHEN n > 0 THEN (tp + tn) / n END AS accuracy,
          CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,

@@ -110,8 +110,11 @@ def entries(spark, rows):
 def test_body_fat_rules(spark):
     # Typed-in texts made up for the test.
     rows = [("", "70", "0.25", ""), ("", "70", "25", ""), ("", "70", "1", ""), ("", "70", "0.95", ""),
-            ("", "70", "", ""), ("", "70", "abc", "")]
+            ("", "70", "", ""), ("", "70", "abc", ""), ("", "70", "0.6865", ""), ("", "70", "0.8755", "")]
     out = sorted(body.validate_body_entries(entries(spark, rows)).collect(), key=lambda r: r.entry_id)
+    # Rounded on the binary value of fraction * 100: 68.65000000000001 and 87.54999999999999.
+    assert [r.body_fat_pct for r in out[6:]] == [Decimal("68.7"), Decimal("87.5")]
+    out = out[:6]
     assert [r.body_fat_pct for r in out[:3]] == [Decimal("25.0"), Decimal("25.0"), Decimal("1.0")]
     assert [r.reason for r in out] == [None, None, None, "bad_body_fat", None, "bad_body_fat"]
     assert out[4].body_fat_pct is None and out[4].accepted

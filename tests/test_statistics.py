@@ -92,3 +92,17 @@ def test_predictions_never_look_ahead(spark):
         assert [a[i][c] for c in cols] == [b[i][c] for c in cols]
     assert a[7].pred_trailing7 == sum(loads[0:7]) / 7 and a[6].pred_trailing7 is None
     assert sum(r.in_test for r in a) == 5
+
+
+def test_every_baseline_scored_even_without_predictions(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(3)]
+    daily = spark.createDataFrame([("a", d, 10.0 * i, i > 0, 1.0) for i, d in enumerate(days)],
+                                  "athlete_id string, calendar_date date, daily_training_load double, "
+                                  "is_active_day boolean, atl double")
+    mae = {r.baseline: r for r in backtest.load_backtest_mae(backtest.load_baseline_predictions(daily, 90)).collect()}
+    assert set(mae) == set(backtest.LOAD_BASELINES)
+    assert mae["pred_trailing7"].n == 0 and mae["pred_trailing7"].mae_all is None
+    assert mae["pred_persistence"].n == 2
+    scores = {r.baseline: r for r in backtest.activity_backtest_scores(
+        backtest.activity_baseline_predictions(daily, 90)).collect()}
+    assert set(scores) == set(backtest.ACTIVITY_BASELINES) and scores["clf_persistence"].n == 2
