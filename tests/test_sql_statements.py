@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from loadlens.plans import jobs, reference_sql
+from loadlens.plans import jobs, sql_statements
 from tests.compare import assert_same_rows, duckdb_rows
 
-SQL = reference_sql.all_sql()
+SQL = sql_statements.all_sql()
 
 JOBS = {
     "validated_targets": jobs.validated_target_bands,
