@@ -11,6 +11,7 @@ SQL = sql_statements.all_sql()
 
 JOBS = {
     "validated_targets": jobs.validated_target_bands,
+    "ingest_weather": lambda spark, base: jobs.ingest_weather(spark, base, write=False),
 }
 
 
