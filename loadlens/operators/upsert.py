@@ -1,19 +1,19 @@
 """Last-record-wins upserts of fetched batches into landed tables.
 
 Rule shared by every source: for one key, stored rows come first, then batch
-rows in their arrival order (``order`` columns).  The last row supplies the
-replaced columns, NULLs included; ``keep_first`` columns keep the value of the
-first row in that order (the stored row when there is one); touched keys get
-the load stamp.  Nothing is deleted.
+rows in fetch order (the ``order`` columns, not arrival order).  The last row
+supplies the replaced columns, NULLs included; ``keep_first`` columns keep the
+value of the first row in that order (the stored row when there is one);
+touched keys get the load stamp.  Nothing is deleted.
 
 Plan shape: the batch is reduced to one row per key first (a partial
-aggregate over the batch only); reduced batches can themselves be combined,
-which is how streaming ingest accumulates micro-batches.  The stored table is then *left*-joined to
-that small result - Spark's adaptive execution broadcasts it when it is small,
-so the big stored table is not shuffled - and new keys are found with an
-anti-join that reads only the stored key columns.  Both reductions are order
-independent (max/min by the order key), so applying a batch twice, or in
-pieces, gives the same table.
+aggregate over the batch only).  Reduced batches can themselves be combined,
+which is how streaming ingest accumulates micro-batches.  The stored table is
+then *left*-joined to that small result - Spark's adaptive execution
+broadcasts it when it is small, so the big stored table is not shuffled - and
+new keys are found with an anti-join that reads only the stored key columns.
+Reductions are order independent (max/min by the order key), so applying a
+batch twice, or in pieces, gives the same table.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ from loadlens.sources.payloads import explode_weather_payloads, parse_activity_p
 
 def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
                  keep_first: Sequence[str] = ()) -> DataFrame:
-    """One row per key: ``last`` (struct of ``columns`` from the last row), ``first`` (``keep_first`` of the first row)
-    and ``first_ord``/``last_ord`` (their order keys), so reduced batches can be merged again."""
+    """One row per key with the last row's ``columns`` and the first row's ``keep_first``.
+
+    Output: ``last`` and ``first`` structs plus ``last_ord`` and ``first_ord``,
+    their order keys, so reduced batches can be merged again.
+    """
     ordk = F.struct(*[F.col(c) for c in order])
     aggs = [
         F.max_by(F.struct(*[F.col(c) for c in columns]), ordk).alias("last"),
