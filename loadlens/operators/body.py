@@ -37,6 +37,11 @@ def round_binary(c: Column, scale: int) -> Column:
     return F.regexp_replace(F.format_number(c, scale), ",", "").try_cast("double")
 
 
+def normalize_body_fat(v: Column) -> Column:
+    """A body-fat reading below 1 is a fraction: ``v * 100`` rounded to one decimal; exactly 1 means 1%."""
+    return F.when(v < 1, round_binary(v * 100, 1)).otherwise(v)
+
+
 def validate_body_entries(entries: DataFrame) -> DataFrame:
     """Accepted readings or a reject reason per entry.
 
@@ -49,7 +54,7 @@ def validate_body_entries(entries: DataFrame) -> DataFrame:
     log_date = F.when(date_t == "", F.to_date("entered_at")).when(date_t.rlike(_ISO_DATE), date_t.try_cast("date"))
     weight = _number(weight_t)
     fat_raw = _number(fat_t)
-    fat = F.when(fat_raw < 1, round_binary(fat_raw * 100, 1)).otherwise(fat_raw)
+    fat = normalize_body_fat(fat_raw)
     muscle = _number(muscle_t)
 
     def inside(v, rng):

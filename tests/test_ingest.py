@@ -142,3 +142,24 @@ def test_body_upsert_replaces_whole_day(spark):
     r = out[0]
     assert (r.weight_kg, r.body_fat_pct, r.muscle_mass_kg) == (Decimal("72.00"), None, None)
     assert r.logged_at == dt.datetime(2026, 6, 1, 9, 1)
+
+
+def test_landed_payload_files(spark, tmp_path):
+    # Fetch responses made up for the test, landed one file per fetch.
+    a = tmp_path / "activities"
+    a.mkdir()
+    (a / "fetch-1.json").write_text(json.dumps([obj("i1"), obj("i2", start="2026-05-02T07:00:00")]))
+    (a / "fetch-2.json").write_text('[{"id": "i3"')
+    p = payloads.read_activity_payload_files(spark, str(a), athlete_id="a1")
+    assert sorted(r.activity_id for r in payloads.parse_activity_payloads(p).collect()) == ["i1", "i2"]
+    assert [r.reason for r in payloads.quarantine_activity_payloads(p).collect()] == ["malformed_body"]
+    w = tmp_path / "weather"
+    w.mkdir()
+    (w / "fetch-1.json").write_text(json.dumps({
+        "latitude": 45.0, "longitude": 7.0, "timezone": "GMT",
+        "daily": {"time": ["2026-05-01", "2026-05-02"], "temperature_2m_max": [20.0, 21.0],
+                  "temperature_2m_min": [5.0, 6.0], "precipitation_sum": [0.0, None],
+                  "wind_speed_10m_max": [10.0, 11.0]}}, indent=2))
+    days = payloads.explode_weather_payloads(payloads.read_weather_payload_files(spark, str(w), location_id=1))
+    got = sorted((r.location_id, r.weather_date, r.precipitation_mm) for r in days.collect())
+    assert got == [(1, dt.date(2026, 5, 1), 0.0), (1, dt.date(2026, 5, 2), None)]
