@@ -13,7 +13,8 @@ Plan shape, chosen for scale:
    into itself plus the rest days up to the next event.  The spine, the
    largest intermediate, is never shuffled.
 4. The seeded exponential averages are computed with windows over that same
-   partitioning (a blocked prefix scan, see :func:`seeded_ewma`).
+   partitioning (a blocked prefix scan, see :func:`seeded_ewma`); CTL and ATL
+   share their window operators.
 """
 
 from __future__ import annotations
@@ -59,11 +60,16 @@ def _block_size(b: float) -> int:
     return max(8, min(4096, int(80.0 / -math.log(b))))
 
 
-def seeded_ewma(df: DataFrame, value: str, seed: str, tau: float, out: str,
-                t: str = "t", keys=settings.KEYS, order: str = "calendar_date") -> DataFrame:
-    """Add ``out``: ``y[0] = seed``, ``y[t] = y[t-1] + (x[t] - y[t-1]) / tau`` per key, one row per day.
+def _fold(decay: float):
+    """``carry * decay + end``, the step that folds one finished block into the carried state."""
+    return lambda acc, e: acc * F.lit(decay) + e
 
-    With ``b = 1 - 1/tau`` and ``u`` the seed on day 0 and ``x / tau`` after,
+
+def seeded_ewma(df: DataFrame, specs, t: str = "t", keys=settings.KEYS, order: str = "calendar_date") -> DataFrame:
+    """Add one seeded exponential average per spec ``(value, seed, tau, out)``, one row per day.
+
+    ``y[0] = seed`` and ``y[t] = y[t-1] + (x[t] - y[t-1]) / tau``.  With
+    ``b = 1 - 1/tau`` and ``u`` the seed on day 0 and ``x / tau`` after,
     ``y[t] = sum_{s<=t} b^(t-s) u[s]``.  A single prefix sum of ``u * b^-s``
     overflows after a few thousand days, so days are cut into blocks of ``K``:
 
@@ -73,22 +79,35 @@ def seeded_ewma(df: DataFrame, value: str, seed: str, tau: float, out: str,
       collected from preceding rows (one element per finished block);
     * ``y = local + b^(j+1) * carry``.
 
-    Everything is a window over the athlete partition; no Python runs per row.
-    A NULL seed makes the whole series NULL.
+    All specs share one block size (the one the fastest-decaying average
+    needs), so every average is computed by the same two window operators.
+    Everything runs in windows over the athlete partition; no Python runs per
+    row.  A NULL seed makes that series NULL.
     """
-    b = 1.0 - 1.0 / tau
-    k = _block_size(b)
-    blk, j, loc = f"_{out}_blk", f"_{out}_j", f"_{out}_local"
+    specs = [(v, sd, float(tau), out) for v, sd, tau, out in specs]
+    k = min(_block_size(1.0 - 1.0 / tau) for _, _, tau, _ in specs)
+    blk, j = "_ewma_blk", "_ewma_j"
     df = df.withColumn(blk, F.floor(F.col(t) / k)).withColumn(j, (F.col(t) % k).cast("int"))
-    u = F.when(F.col(t) == 0, F.col(seed)).otherwise(F.col(value) / float(tau))
     in_block = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn(loc, F.pow(F.lit(b), F.col(j)) * F.sum(u * F.pow(F.lit(b), -F.col(j))).over(in_block))
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ends = F.collect_list(F.when(F.col(j) == k - 1, F.col(loc))).over(before)
-    bk = b ** k
-    carry = F.aggregate(ends, F.lit(0.0), lambda acc, e: acc * F.lit(bk) + e)
-    y = F.col(loc) + F.pow(F.lit(b), F.col(j) + 1) * carry
-    return df.withColumn(out, F.when(F.col(seed).isNotNull(), y)).drop(blk, j, loc)
+    local = {}
+    for value, seed, tau, out in specs:
+        b = 1.0 - 1.0 / tau
+        u = F.when(F.col(t) == 0, F.col(seed)).otherwise(F.col(value) / tau)
+        local[out] = F.pow(F.lit(b), F.col(j)) * F.sum(u * F.pow(F.lit(b), -F.col(j))).over(in_block)
+    df = df.withColumns({f"_{out}_local": c for out, c in local.items()})
+    ends = {f"_{out}_ends": F.collect_list(F.when(F.col(j) == k - 1, F.col(f"_{out}_local"))).over(before)
+            for _, _, _, out in specs}
+    df = df.withColumns(ends)
+    result = {}
+    for _, seed, tau, out in specs:
+        b = 1.0 - 1.0 / tau
+        bk = b ** k
+        carry = F.aggregate(F.col(f"_{out}_ends"), F.lit(0.0), _fold(bk))
+        y = F.col(f"_{out}_local") + F.pow(F.lit(b), F.col(j) + 1) * carry
+        result[out] = F.when(F.col(seed).isNotNull(), y)
+    df = df.withColumns(result)
+    return df.drop(blk, j, *[f"_{out}_local" for _, _, _, out in specs], *[f"_{out}_ends" for _, _, _, out in specs])
 
 
 def _event_rows(counted: DataFrame, body_log: DataFrame | None) -> DataFrame:
@@ -204,8 +223,8 @@ def daily_frame(counted: DataFrame, as_of: dt.date = settings.AS_OF, athletes: D
             cols[c] = on_event(F.col(c))
     sp = sp.select(*keep, *[v.alias(k) for k, v in cols.items()])
 
-    sp = seeded_ewma(sp, "daily_training_load", "seed_ctl", ctl_days, "ctl")
-    sp = seeded_ewma(sp, "daily_training_load", "seed_atl", atl_days, "atl")
+    sp = seeded_ewma(sp, [("daily_training_load", "seed_ctl", ctl_days, "ctl"),
+                          ("daily_training_load", "seed_atl", atl_days, "atl")])
     w = Window.partitionBy("athlete_id").orderBy("calendar_date")
     sp = sp.withColumn("tsb", F.lag("ctl").over(w) - F.lag("atl").over(w))
     if body_log is not None:
