@@ -254,9 +254,9 @@ def weekly_target_attainment(weekly: DataFrame) -> DataFrame:
         "week_start", "stack(2, 'exercise_minutes', exercise_minutes_target_status, "
         "'exercise_calories', exercise_calorie_target_status) as (metric, status)")
     g = long.groupBy("week_start", "metric", "status").agg(F.count(F.lit(1)).alias("athletes"))
-    per_week = weekly.groupBy("week_start").agg(F.count(F.lit(1)).alias("_tracked"))
-    return g.join(per_week, "week_start").select(
-        "week_start", "metric", "status", "athletes", (F.col("athletes") / F.col("_tracked")).alias("share"))
+    # Every weekly row has one status per metric, so a week's tracked athletes are the sum over its statuses.
+    tracked = F.sum("athletes").over(Window.partitionBy("week_start", "metric"))
+    return g.select("week_start", "metric", "status", "athletes", (F.col("athletes") / tracked).alias("share"))
 
 
 # --- diary drill-downs and training breaks ---------------------------------------------

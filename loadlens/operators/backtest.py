@@ -32,16 +32,15 @@ def with_holdout(daily: DataFrame, holdout_days: int = settings.HOLDOUT_DAYS) ->
 
 def holdout_summary(daily: DataFrame, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
     """Size of each athlete's test period and active rates overall and within it."""
-    d = daily.select("athlete_id", "calendar_date", F.col("is_active_day").cast("int").alias("a"))
-    g = d.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("total_days"), F.max("calendar_date").alias("last_date"),
-                                    F.avg("a").alias("active_rate_all"))
-    g = g.withColumn("test_start", F.date_sub("last_date", holdout_days - 1))
-    t = d.join(g.select("athlete_id", "test_start"), "athlete_id").where(F.col("calendar_date") >= F.col("test_start"))
-    tg = t.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("test_days"), F.avg("a").alias("active_rate_test"),
-                                     F.sum("a").cast("long").alias("active_test_days"))
-    return g.join(tg, "athlete_id", "left").select(
-        "athlete_id", "total_days", "test_start", "last_date", F.coalesce("test_days", F.lit(0)).alias("test_days"),
-        "active_rate_all", "active_rate_test", F.coalesce("active_test_days", F.lit(0)).alias("active_test_days"))
+    # The holdout window and the aggregate share the athlete partitioning: one pass over the daily rows.
+    d = with_holdout(daily.select("athlete_id", "calendar_date", "is_active_day"), holdout_days)
+    a = F.col("is_active_day").cast("int")
+    test = F.col("in_test")
+    return d.groupBy("athlete_id").agg(
+        F.count(F.lit(1)).alias("total_days"), F.first("test_start").alias("test_start"),
+        F.first("last_date").alias("last_date"), F.count_if(test).alias("test_days"),
+        F.avg(a).alias("active_rate_all"), F.avg(F.when(test, a)).alias("active_rate_test"),
+        F.count_if(test & F.col("is_active_day")).alias("active_test_days"))
 
 
 def _trailing(c: Column, n: int = 7) -> Column:

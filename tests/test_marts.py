@@ -128,3 +128,21 @@ def test_yearly_without_activities_and_future_activities(spark):
     assert ys[2025].longest_distance_km == 10.5 and ys[2025].longest_activity_hours == 1.0
     assert ys[2026].total_activities == 0 and ys[2026].distinct_activity_types is None
     assert ys[2027].total_activities == 1 and ys[2027].days_tracked == 2
+
+
+def test_weekly_target_attainment_counts_athletes(spark, sf001):
+    from loadlens.operators import analysis
+    from loadlens.plans import jobs
+
+    weekly = jobs.weekly_mart(spark, sf001, write=False).select(
+        "athlete_id", "week_start", "exercise_minutes_target_status", "exercise_calorie_target_status").toPandas()
+    got = {(r.week_start, r.metric, r.status): (r.athletes, r.share)
+           for r in analysis.weekly_target_attainment(spark.createDataFrame(weekly)).collect()}
+    expected = {}
+    for week, grp in weekly.groupby("week_start"):
+        for metric, col in (("exercise_minutes", "exercise_minutes_target_status"),
+                            ("exercise_calories", "exercise_calorie_target_status")):
+            for status, n in grp[col].value_counts().items():
+                expected[(week, metric, status)] = (n, n / len(grp))
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-12 for k in got)
