@@ -282,8 +282,12 @@ def form_vs_efficiency_pooled(spark: SparkSession, base: str) -> DataFrame:
 
 
 def speed_residuals(spark: SparkSession, base: str) -> DataFrame:
-    """Speed and TSB residuals after each athlete's line on elevation gain."""
-    return analysis.speed_residuals(_form(spark, base))
+    """Speed and TSB residuals after each athlete's line on elevation gain.
+
+    The activity rows feed both the per-athlete fit and the residuals, so they
+    are checkpointed once rather than recomputing the load series per branch.
+    """
+    return analysis.speed_residuals(_form(spark, base).checkpoint())
 
 
 def form_vs_speed_partial(spark: SparkSession, base: str) -> DataFrame:
