@@ -143,9 +143,12 @@ def ingest_activities(spark: SparkSession, base: str, now: dt.datetime = setting
     return write_table(spark, merged, "activity_landed", check=_check_unique(["activity_id"]))
 
 
-def explode_weather_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """One row per weather fetch and day."""
-    return payload_parsing.explode_weather_payloads(_t(spark, base).weather_payloads)
+def explode_weather_payloads(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """One row per weather fetch and day; fetches that cannot be exploded are written as rejects."""
+    fetches = _t(spark, base).weather_payloads
+    if write:
+        _publish(spark, payload_parsing.quarantine_weather_payloads(fetches), "weather_rejects", True)
+    return payload_parsing.explode_weather_payloads(fetches)
 
 
 def ingest_weather(spark: SparkSession, base: str, now: dt.datetime = settings.NOW, write: bool = True) -> DataFrame:
