@@ -12,6 +12,12 @@ SQL = sql_statements.all_sql()
 JOBS = {
     "validated_targets": jobs.validated_target_bands,
     "ingest_weather": lambda spark, base: jobs.ingest_weather(spark, base, write=False),
+    "load_series": lambda spark, base: jobs.load_series(spark, base, write=False),
+    "daily_mart": lambda spark, base: jobs.daily_mart(spark, base, write=False),
+    "weekly_mart": lambda spark, base: jobs.weekly_mart(spark, base, write=False),
+    "monthly_mart": lambda spark, base: jobs.monthly_mart(spark, base, write=False),
+    "yearly_mart": lambda spark, base: jobs.yearly_mart(spark, base, write=False),
+    "explode_weather_payloads": lambda spark, base: jobs.explode_weather_payloads(spark, base, write=False),
 }
 
 
