@@ -20,6 +20,10 @@ JOBS = {
     "explode_weather_payloads": lambda spark, base: jobs.explode_weather_payloads(spark, base, write=False),
 }
 
+# Statements whose floating-point sums run in another order than Spark's get a looser tolerance.
+TOLERANCE = {"speed_residuals": 1e-7, "describe_daily_metrics": 1e-7, "load_backtest_mae": 1e-7,
+             "reconcile_provider_load": 1e-7}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
@@ -28,4 +32,5 @@ def test_job_matches_sql(spark, data_dir, name, folder):
     job = JOBS.get(name) or getattr(jobs, name)
     df = job(spark, base)
     cols, rows = duckdb_rows(SQL[name], base)
-    assert_same_rows(df.collect(), df.columns, rows, cols)
+    tol = TOLERANCE.get(name, 1e-9)
+    assert_same_rows(df.collect(), df.columns, rows, cols, rel_tol=tol, abs_tol=tol)
