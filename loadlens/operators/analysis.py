@@ -241,11 +241,13 @@ def describe_daily_metrics(daily: DataFrame, columns: Sequence[str] = (
     long = unpivot(daily, ["athlete_id"], columns, "column_name", "v")
     agg = long.groupBy("athlete_id", "column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.percentile("v", F.lit(0.25)).alias("q25"),
-        F.percentile("v", F.lit(0.5)).alias("median"), F.percentile("v", F.lit(0.75)).alias("q75"),
+        F.min("v").alias("min"),
+        # One exact percentile aggregate for all three quartiles keeps a single value buffer per group.
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("v").alias("max"))
     return agg.select("athlete_id", "column_name", "count", "mean",
-                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "median", "q75", "max")
+                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max")
 
 
 def weekly_target_attainment(weekly: DataFrame) -> DataFrame:
