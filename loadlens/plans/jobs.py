@@ -136,10 +136,12 @@ def ingest_activities(spark: SparkSession, base: str, now: dt.datetime = setting
                       write: bool = True) -> DataFrame:
     """Upsert fetched activities into a new version of the landed table; rejects are written beside it."""
     t = _t(spark, base)
-    merged = upsert.ingest_activities(t.activity_landed, t.activity_payloads, now, oldest, newest)
     if not write:
-        return merged
-    _publish(spark, payload_parsing.quarantine_activity_payloads(t.activity_payloads), "activity_rejects", True)
+        return upsert.ingest_activities(t.activity_landed, t.activity_payloads, now, oldest, newest)
+    # Bodies are parsed once; the checkpointed classification feeds both the rejects and the upsert.
+    classified = payload_parsing.classify_activity_payloads(t.activity_payloads).checkpoint()
+    _publish(spark, payload_parsing.rejects_of(classified), "activity_rejects", True)
+    merged = upsert.upsert_activities(t.activity_landed, payload_parsing.records_of(classified, oldest, newest), now)
     return write_table(spark, merged, "activity_landed", check=_check_unique(["activity_id"]))
 
 

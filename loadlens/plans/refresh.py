@@ -44,8 +44,10 @@ def full_refresh(spark: SparkSession, base: str, now: dt.datetime = settings.NOW
     def publish(df, name, keys=None):
         return write_table(spark, df, name, root=root, version=run, check=_unique(keys) if keys else None)
 
-    publish(parsing.quarantine_activity_payloads(t.activity_payloads), "activity_rejects")
-    acts = publish(upsert.ingest_activities(t.activity_landed, t.activity_payloads, now, oldest, as_of),
+    # Payload bodies are parsed once; rejects and records are filters of the checkpointed classification.
+    classified = parsing.classify_activity_payloads(t.activity_payloads).checkpoint()
+    publish(parsing.rejects_of(classified), "activity_rejects")
+    acts = publish(upsert.upsert_activities(t.activity_landed, parsing.records_of(classified, oldest, as_of), now),
                    "activity_landed", ["activity_id"])
     publish(parsing.quarantine_weather_payloads(t.weather_payloads), "weather_rejects")
     weather = publish(upsert.ingest_weather(t.weather_landed, t.weather_payloads, now), "weather_landed",
