@@ -108,15 +108,13 @@ class QualityModel:
         return scored(text)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", rows: int = 16000,
-        penalty: float = 1e-4) -> QualityModel:
-    """Learn from at most about ``rows`` rows of ``labelled``, whose ``label`` is 1 for good texts and 0 for others.
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
+        rows: int = 16000, penalty: float = 1e-4) -> QualityModel:
+    """Learn from at most about ``rows`` labelled documents; ``labels`` has 1 for good texts and 0 for others.
 
-    Rows with a NULL label teach nothing.
+    NULL labels teach nothing, and a NULL text counts as an empty one.
     """
-    sample = ridge.bounded_sample(
-        labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("double").alias("y"))
-        .where(F.col("y").isNotNull()), rows, F.col("key")).persist()
+    sample = ridge.labelled_sample(docs, labels, key, text, label, rows).withColumn("y", F.col("label").cast("double")).persist()
     try:
         def moments(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             x = np.array([statistics(t) for t in batch.text])

@@ -42,8 +42,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _labelled_scores(spark: SparkSession, folder: str, label: str, held_out: Column, fit) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").select("doc_id", label).where(F.col(label).isNotNull())
-    model = fit(docs.join(labels, "doc_id").where(~held_out))
+    model = fit(docs, _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

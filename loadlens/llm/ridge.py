@@ -27,6 +27,17 @@ def bounded_sample(df: DataFrame, rows: int, key: Column) -> DataFrame:
     return df.repartition(PARTS)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> DataFrame:
+    """``(key, text, label)`` of about ``rows`` labelled documents; only labels are sampled, so no other text moves.
+
+    The chosen labels are few enough to broadcast, whatever the size of either table.  NULL labels are left out.
+    """
+    chosen = bounded_sample(labels.select(F.col(key).alias("key"), F.col(label).alias("label"))
+                            .where(F.col("label").isNotNull()), rows, F.col("key"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    return texts.join(F.broadcast(chosen), "key").repartition(PARTS)
+
+
 def normal_equations(df: DataFrame, design: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]
                      ) -> tuple[np.ndarray, np.ndarray]:
     """Sums of ``X'X`` and ``X'Y`` over all rows; ``design`` turns a batch into ``(X, Y)``.

@@ -196,15 +196,14 @@ def _words(text: str) -> list[str]:
     return "".join(map(chr, textcodes.fold(text))).split(" ")
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rows: int = 16000) -> ToxicityModel:
-    """Learn the terms and their weights from at most about ``rows`` labelled rows, a third of them toxic at most.
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+        rows: int = 16000) -> ToxicityModel:
+    """Learn the terms and their weights from at most about ``rows`` labelled documents, a third of them toxic at most.
 
-    ``label`` is 1 for toxic texts and 0 for others; rows with a NULL label or text teach nothing.
+    ``labels`` has 1 for toxic texts and 0 for others; NULL labels and texts teach nothing.
     """
-    known = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where(
-        "toxic is not null and text is not null")
-    toxic = ridge.bounded_sample(known.where("toxic = 1"), rows // 3, F.col("key")).persist()
-    clean = ridge.bounded_sample(known.where("toxic = 0"), rows - rows // 3, F.col("key")).persist()
+    toxic, clean = (ridge.labelled_sample(docs.where(F.col(text).isNotNull()), labels.where(F.col(label) == value), key, text,
+                                          label, n).persist() for value, n in ((1, rows // 3), (0, rows - rows // 3)))
     try:
         n_toxic, n_clean = toxic.count(), clean.count()
         least = max(MIN_CONTEXTS, MIN_SHARE * n_toxic)
