@@ -93,11 +93,11 @@ class _ShardWriter:
         return self.name, self.shard, self.records, self.first, self.last, self.size, self.sha.hexdigest()
 
 
-def _with_shard(rows: DataFrame, payloads: DataFrame) -> DataFrame:
-    """``rows`` with their ``shard``: ranges of keys that hold about equal payload bytes."""
+def _sharded(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """``rows`` dealt out by ``shard``: ranges of keys that hold about equal payload bytes."""
     low, high, total = payloads.agg(F.min("key"), F.max("key"), F.sum(F.length("payload"))).first()
     if low is None:
-        return rows.withColumn("shard", F.lit(0))
+        return rows.withColumn("shard", F.lit(0)).repartition(1)
     width = (high - low) // CELLS + 1
     cell = F.floor((F.col("key").cast("decimal(20,0)") - F.lit(low)) / F.lit(width)).cast("int")
     cells = sorted(payloads.groupBy(cell.alias("cell")).agg(F.sum(F.length("payload") + 500).alias("bytes")).collect())
@@ -105,7 +105,8 @@ def _with_shard(rows: DataFrame, payloads: DataFrame) -> DataFrame:
     shards = max(SHARDS, -(-total // SHARD_BYTES))
     shard = ((np.cumsum(weight) - weight / 2) * shards / weight.sum()).astype(int)
     table = rows.sparkSession.createDataFrame([(c.cell, int(s)) for c, s in zip(cells, shard)], "cell int, shard int")
-    return rows.withColumn("cell", cell).join(F.broadcast(table), "cell").drop("cell")  # at most CELLS rows
+    joined = rows.withColumn("cell", cell).join(F.broadcast(table), "cell")  # the table has at most CELLS rows
+    return joined.drop("cell").repartition(int(shards), "shard")
 
 
 def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
@@ -126,7 +127,7 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
     # A revisit's notice travels with the records and is sorted right before its own.
     both = rows.withColumns({"kept": F.lit(None).cast("long"), "sha1": F.lit(None).cast("string")}).unionByName(
         revisits, allowMissingColumns=True)
-    both = _with_shard(both, rows).repartition("shard").sortWithinPartitions(
+    both = _sharded(both, rows).sortWithinPartitions(
         "shard", "key", F.col("sha1").asc_nulls_last(), "url", "payload")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
