@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALLEST_CUT = 64  # tokens; shorter tails are not cut further
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000  # up to about 300 MB a task
 ROWS = 2000  # pieces per batch that a task returns
 
 _tokenizers: dict = {}
 
 
 class WordCache:
-    """Token ids of texts from a tokenizer that never joins characters across blanks.
+    """Token ids of texts from a tokenizer that ignores case and never joins characters across blanks.
 
     Words repeat far more often than texts, so each is tokenised once and kept as bytes of
     little-endian 32-bit ids.
@@ -45,17 +45,30 @@ class WordCache:
         """Ids of a whole text, without special tokens around it."""
         words = text.replace("\n", " ").split(" ")
         known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[w] = array("I", e.ids).tobytes()
-        return b"".join([known[w] for w in words])
+        new = set(words).difference(known)
+        if new:
+            if len(known) > CACHED_WORDS:
+                known.clear()
+                known[""] = b""
+                new = set(words) - {""}
+            parts = {w: _parts(w) for w in new}
+            unknown = [p for p in {p for own in parts.values() for p in own} if p not in known]
+            for p, e in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+                known[p] = array("I", e.ids).tobytes()
+            for w, own in parts.items():
+                known[w] = known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]]
+        return b"".join(map(known.__getitem__, words))
+
+
+def _parts(word: str) -> tuple[str, ...]:
+    """Parts of a word that are tokenised alone with the same result, and that more words share.
+
+    The tokenizer ignores case and always cuts between a letter and a punctuation mark.
+    """
+    if not word.isascii() or "<|" in word:
+        return (word,)
+    word = word.lower()
+    return (word[:-1], word[-1]) if word[-1] in ".,;:!?" and word[:-1].isalnum() else (word,)
 
 
 def cut(length: int, capacity: int, smallest: int = SMALLEST_CUT) -> list[int]:
