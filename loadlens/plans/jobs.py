@@ -372,7 +372,7 @@ def weekly_target_attainment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activities_in_range(spark: SparkSession, base: str, athlete_id: str = "a1000001",
-                        lo: dt.date = dt.date(2026, 1, 1), hi: dt.date | None = dt.date(2027, 1, 1)) -> DataFrame:
+                        lo: dt.date = dt.date(2026, 1, 1), hi: dt.date | None = None) -> DataFrame:
     """Drill-down into one athlete's diary over a half-open date range (one day when ``hi`` is None)."""
     diary = staging.activity_diary(_t(spark, base).activity_landed, ordered=False)
     return analysis.activities_in_range(diary, athlete_id, lo, hi)
