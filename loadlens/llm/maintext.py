@@ -120,8 +120,12 @@ def dense(ratios: np.ndarray) -> np.ndarray:
 
 def main_text(html: str | None) -> str:
     """Main text of a page: its blocks in page order with an empty line between them; empty if there is none."""
+    html = html or ""
+    last = html.rfind("<")
+    if last > html.rfind(">") and re.match(r"<(?:[a-zA-Z/!]|$)", html[last:last + 2]):
+        html = html[:last]  # the page was cut off inside a tag
     parser = _Lines()
-    parser.feed(html or "")
+    parser.feed(html)
     parser.close()
     parser._end_line()
     lines = parser.lines
