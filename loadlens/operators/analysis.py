@@ -238,13 +238,16 @@ def describe_daily_metrics(daily: DataFrame, columns: Sequence[str] = (
         "daily_training_load", "ctl", "atl", "tsb", "location_temp_max_c", "location_temp_min_c",
         "total_moving_time_min")) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per athlete and column."""
-    long = unpivot(daily, ["athlete_id"], columns, "column_name", "v")
-    agg = long.groupBy("athlete_id", "column_name").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        # One exact percentile aggregate for all three quartiles keeps a single value buffer per group.
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max("v").alias("max"))
+    def summary(c: str):
+        v = F.col(c).cast("double")
+        return F.struct(
+            F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+            F.max(v).alias("max"))
+
+    # All columns are summarised in one row per athlete, which then becomes one row per column.
+    agg = daily.groupBy("athlete_id").agg(F.array(*[summary(c) for c in columns]).alias("all")).select(
+        "athlete_id", F.inline("all"))
     return agg.select("athlete_id", "column_name", "count", "mean",
                       F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
                       F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max")

@@ -4,7 +4,7 @@ out-of-range activities and ingest reject counts."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,18 +17,31 @@ KEY_TEST_COLUMNS = ["mart", "test", "key_column", "key_value", "rows"]
 
 
 def key_violations(df: DataFrame, mart: str, keys: Sequence[str]) -> DataFrame:
-    """'not_null' rows per NULL key column and 'unique' rows per repeated non-null key value."""
-    nulls = df.select(*[F.count_if(F.col(k).isNull()).alias(k) for k in keys])
-    stack = ", ".join(f"'{k}', `{k}`" for k in keys)
-    not_null = nulls.selectExpr(f"stack({len(keys)}, {stack}) as (key_column, rows)").where("rows > 0").select(
-        F.lit(mart).alias("mart"), F.lit("not_null").alias("test"), "key_column",
-        F.lit(None).cast("string").alias("key_value"), F.col("rows").cast("long"))
-    complete = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    dup = complete.groupBy(*keys).count().where("count > 1").select(
-        F.lit(mart).alias("mart"), F.lit("unique").alias("test"), F.lit("|".join(keys)).alias("key_column"),
-        F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_value"),
-        F.col("count").cast("long").alias("rows"))
-    return not_null.unionByName(dup)
+    """'not_null' rows per NULL key column and 'unique' rows per repeated non-null key value.
+
+    Rows are counted per key value once; both tests are read off the few counts that violate one.
+    """
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    no_value = F.lit(None).cast("string")
+
+    def found(when, test, column, value):
+        return F.when(when, F.struct(F.lit(test).alias("test"), F.lit(column).alias("key_column"), value.alias("key_value")))
+
+    tests = [found(F.col(k).isNull(), "not_null", k, no_value) for k in keys]
+    tests.append(found(complete & (F.col("count") > 1), "unique", "|".join(keys),
+                       F.concat_ws("|", *[F.col(k).cast("string") for k in keys])))
+    counts = df.groupBy(*keys).count().where(~complete | (F.col("count") > 1))
+    return (counts.select("count", F.explode(F.array_compact(F.array(*tests))).alias("v"))
+            .groupBy("v.test", "v.key_column", "v.key_value").agg(F.sum("count").alias("rows"))
+            .select(F.lit(mart).alias("mart"), "test", "key_column", "key_value", "rows"))
+
+
+def refuse_bad_keys(keys: Sequence[str]) -> Callable[[DataFrame], None]:
+    """A publication check: raises when one of ``keys`` is NULL or their combination is repeated."""
+    def check(df: DataFrame) -> None:
+        if not key_violations(df, "table", keys).isEmpty():
+            raise ValueError(f"refusing to publish: key {list(keys)} is NULL or repeated")
+    return check
 
 
 MART_KEYS = {
@@ -55,22 +68,19 @@ def raw_constraint_violations(activities: DataFrame, weather: DataFrame, body_lo
     parts = []
 
     def table(df, name, keys, required, ranges=()):
-        checks = []
-        for k in keys:
-            checks.append(("key_null", k, F.count_if(F.col(k).isNull())))
-        for c in required:
-            checks.append(("required", c, F.count_if(F.col(c).isNull())))
-        for c, lo, hi in ranges:
-            checks.append(("range", c, F.count_if(F.col(c).isNotNull() & ((F.col(c) < lo) | (F.col(c) > hi)))))
-        agg = df.agg(*[e.alias(f"c{i}") for i, (_, _, e) in enumerate(checks)])
-        stack = ", ".join(f"'{r}', '{c}', c{i}" for i, (r, c, _) in enumerate(checks))
-        counts = agg.selectExpr(f"stack({len(checks)}, {stack}) as (rule, column_name, violations)")
-        # Rows whose key value occurs more than once.
-        rep = df.groupBy(*keys).count().where("count > 1").agg(F.sum("count").alias("violations"))
-        rep = rep.select(F.lit("key_repeat").alias("rule"), F.lit("|".join(keys)).alias("column_name"), "violations")
-        both = counts.unionByName(rep).where(F.col("violations") > 0)
-        return both.select(F.lit(name).alias("table_name"), "rule", "column_name",
-                           F.col("violations").cast("long").alias("violations"))
+        """One pass: violations are counted per key value, then summed over all of them."""
+        n = F.col("n")
+        rules = [("key_null", k, F.when(F.col(k).isNull(), n)) for k in keys]
+        rules.append(("key_repeat", "|".join(keys), F.when(n > 1, n)))
+        row_checks = [("required", c, F.col(c).isNull()) for c in required]
+        row_checks += [("range", c, ~F.col(c).between(lo, hi)) for c, lo, hi in ranges]
+        counted = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), *[F.count_if(bad).alias(f"c{i}") for i, (_, _, bad) in enumerate(row_checks)])
+        rules += [(rule, column, F.col(f"c{i}")) for i, (rule, column, _) in enumerate(row_checks)]
+        total = counted.agg(F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.sum(v).alias("violations"))
+            for rule, column, v in rules]).alias("found"))
+        return total.select(F.lit(name).alias("table_name"), F.inline("found")).where(F.col("violations") > 0)
 
     parts.append(table(activities, "activity_landed", ["activity_id"], ["raw_json", "pulled_at"]))
     parts.append(table(weather, "weather_landed", ["location_id", "weather_date"], ["raw_json", "pulled_at"]))
@@ -88,16 +98,14 @@ def source_freshness(activities: DataFrame, weather: DataFrame, body_log: DataFr
     now_c = F.lit(now).cast("timestamp")
 
     def one(df, source, col, local=False):
-        c = F.col(col)
-        if local:
-            # A wall-clock time read as UTC, independent of the session time zone.
-            c = F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                                     F.second(c) + (F.unix_micros(c.cast("timestamp")) % 1000000) / 1e6,
-                                     F.lit("UTC"))
-        newest = F.max(c)
-        return df.agg(newest.alias("newest_load")).select(
-            F.lit(source).alias("source"), "newest_load",
-            ((F.unix_micros(now_c) - F.unix_micros("newest_load")) / 3.6e9).alias("age_hours"))
+        newest = df.agg(F.max(col).alias("newest_load"))
+        if local:  # a wall-clock time read as UTC, independent of the session time zone
+            c = F.col("newest_load")
+            newest = newest.select(F.make_timestamp_ltz(
+                F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.extract(F.lit("SECOND"), c),
+                F.lit("UTC")).alias("newest_load"))
+        return newest.select(F.lit(source).alias("source"), "newest_load",
+                             ((F.unix_micros(now_c) - F.unix_micros("newest_load")) / 3.6e9).alias("age_hours"))
 
     return one(activities, "activities", "pulled_at").unionByName(one(weather, "weather", "pulled_at")).unionByName(
         one(body_log, "body_log", "logged_at", local=True))

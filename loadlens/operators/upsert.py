@@ -113,9 +113,9 @@ def upsert_activities(stored: DataFrame, records: DataFrame, now: dt.datetime =
 ACTIVITY_REPLACED = [n for n, _, _ in schemas.ACTIVITY_FIELDS if n not in ("activity_id", "athlete_id")] + ["raw_json"]
 
 
-def reduce_activity_records(records: DataFrame) -> DataFrame:
-    """Parsed activity records reduced to one row per activity_id."""
-    return reduce_batch(records, ["activity_id"], ACTIVITY_ORDER, ACTIVITY_REPLACED, keep_first=["athlete_id"])
+def reduce_activity_records(records: DataFrame, keys: Sequence[str] = ("activity_id",)) -> DataFrame:
+    """Parsed activity records reduced to one row per activity, or per ``keys``."""
+    return reduce_batch(records, keys, ACTIVITY_ORDER, ACTIVITY_REPLACED, keep_first=["athlete_id"])
 
 
 def apply_activity_batch(stored: DataFrame, reduced: DataFrame, now: dt.datetime = settings.NOW) -> DataFrame:

@@ -4,7 +4,15 @@ defaults, and returns a DataFrame.
 
 Jobs whose result is a published table (the load series and the marts) write
 it as a new version below the session's warehouse folder and return the
-written table, so every consumer reads stored rows instead of recomputing.
+written table.
+
+Keywords shared by many jobs:
+
+- ``as_of``, ``oldest``: the reporting date and the earliest local date that counts.
+- ``stored=True``: reports read the latest published daily mart instead of building it.
+- ``carry_on=True``: ingest starts from the latest published version of its table, where there is one,
+  so what earlier runs merged is kept; otherwise it starts from the table in ``base``.
+- ``pre``, ``post``: the inclusive date ranges before and after a training break.
 """
 
 from __future__ import annotations
@@ -16,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadlens import settings
 from loadlens.operators import analysis, backtest, body, export, marts, quality, series, staging, upsert
 from loadlens.sources import payloads as payload_parsing
-from loadlens.sources.sinks import write_table
+from loadlens.sources.sinks import VersionedTable, read_published, write_table
 from loadlens.sources.tables import Tables
 from loadlens.sources.targets import validated_targets
 
@@ -26,7 +34,17 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 
 def _publish(spark, df: DataFrame, name: str, write: bool) -> DataFrame:
-    return write_table(spark, df, name) if write else df
+    if not write:
+        return df
+    if name in quality.MART_KEYS:  # files hold their rows in key order, so readers of one athlete or month skip most
+        df = df.sortWithinPartitions(*quality.MART_KEYS[name])
+    return write_table(spark, df, name)
+
+
+def _start(spark: SparkSession, base: str, name: str, carry_on: bool) -> DataFrame:
+    """The table an ingest run merges into."""
+    published = VersionedTable(spark, f"{settings.warehouse_root(spark)}/{name}").read() if carry_on else None
+    return getattr(_t(spark, base), name) if published is None else published
 
 
 # --- staging -----------------------------------------------------------------
@@ -110,15 +128,6 @@ def yearly_mart(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
 
 # --- ingest ----------------------------------------------------------------------
 
-def _check_unique(keys):
-    """A publication check: ``keys`` are never NULL and never repeated."""
-    def check(df: DataFrame) -> None:
-        bad = quality.key_violations(df, "table", keys).limit(1).count()
-        if bad:
-            raise ValueError(f"refusing to publish: key {keys} is NULL or repeated")
-    return check
-
-
 def parse_activity_payloads(spark: SparkSession, base: str, oldest: dt.date = settings.OLDEST,
                             newest: dt.date = settings.AS_OF) -> DataFrame:
     """Typed activity records from the fetched payloads."""
@@ -133,16 +142,18 @@ def quarantine_activity_payloads(spark: SparkSession, base: str, write: bool = T
 
 def ingest_activities(spark: SparkSession, base: str, now: dt.datetime = settings.NOW,
                       oldest: dt.date = settings.OLDEST, newest: dt.date = settings.AS_OF,
-                      write: bool = True) -> DataFrame:
+                      write: bool = True, carry_on: bool = False) -> DataFrame:
     """Upsert fetched activities into a new version of the landed table; rejects are written beside it."""
     t = _t(spark, base)
+    landed = _start(spark, base, "activity_landed", carry_on)
     if not write:
-        return upsert.ingest_activities(t.activity_landed, t.activity_payloads, now, oldest, newest)
+        return upsert.ingest_activities(landed, t.activity_payloads, now, oldest, newest)
     # Bodies are parsed once; the checkpointed classification feeds both the rejects and the upsert.
     classified = payload_parsing.classify_activity_payloads(t.activity_payloads).checkpoint()
     _publish(spark, payload_parsing.rejects_of(classified), "activity_rejects", True)
-    merged = upsert.upsert_activities(t.activity_landed, payload_parsing.records_of(classified, oldest, newest), now)
-    return write_table(spark, merged, "activity_landed", check=_check_unique(["activity_id"]))
+    batch = upsert.reduce_activity_records(payload_parsing.records_of(classified, oldest, newest)).checkpoint()
+    merged = upsert.apply_activity_batch(landed, batch, now)
+    return write_table(spark, merged, "activity_landed", check=quality.refuse_bad_keys(["activity_id"]))
 
 
 def explode_weather_payloads(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
@@ -153,14 +164,17 @@ def explode_weather_payloads(spark: SparkSession, base: str, write: bool = True)
     return payload_parsing.explode_weather_payloads(fetches)
 
 
-def ingest_weather(spark: SparkSession, base: str, now: dt.datetime = settings.NOW, write: bool = True) -> DataFrame:
+def ingest_weather(spark: SparkSession, base: str, now: dt.datetime = settings.NOW, write: bool = True,
+                   carry_on: bool = False) -> DataFrame:
     """Upsert fetched weather days into a new version of the landed table; bad fetches are quarantined."""
     t = _t(spark, base)
-    merged = upsert.ingest_weather(t.weather_landed, t.weather_payloads, now)
+    landed = _start(spark, base, "weather_landed", carry_on)
     if not write:
-        return merged
+        return upsert.ingest_weather(landed, t.weather_payloads, now)
+    batch = upsert.reduce_weather_days(payload_parsing.explode_weather_payloads(t.weather_payloads)).checkpoint()
+    merged = upsert.apply_weather_batch(landed, batch, now)
     _publish(spark, payload_parsing.quarantine_weather_payloads(t.weather_payloads), "weather_rejects", True)
-    return write_table(spark, merged, "weather_landed", check=_check_unique(["location_id", "weather_date"]))
+    return write_table(spark, merged, "weather_landed", check=quality.refuse_bad_keys(["location_id", "weather_date"]))
 
 
 def weather_request_windows(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
@@ -185,15 +199,15 @@ def validate_body_entries(spark: SparkSession, base: str, write: bool = True) ->
     return v.select(*body.VALIDATED_COLUMNS)
 
 
-def ingest_body_entries(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+def ingest_body_entries(spark: SparkSession, base: str, write: bool = True, carry_on: bool = False) -> DataFrame:
     """Upsert accepted body entries into a new version of the body log."""
     t = _t(spark, base)
     v = body.validate_body_entries(t.body_entries)
-    merged = upsert.upsert_body_log(t.body_log, v.where(v.accepted))
+    merged = upsert.upsert_body_log(_start(spark, base, "body_log", carry_on), v.where(v.accepted))
     if not write:
         return merged
     _publish(spark, v.where(~v.accepted), "body_entry_rejects", True)
-    return write_table(spark, merged, "body_log", check=_check_unique(["athlete_id", "log_date"]))
+    return write_table(spark, merged, "body_log", check=quality.refuse_bad_keys(["athlete_id", "log_date"]))
 
 
 def conform_body_log(spark: SparkSession, base: str) -> DataFrame:
@@ -233,21 +247,9 @@ def source_freshness(spark: SparkSession, base: str, now: dt.datetime = settings
 
 def all_marts(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
               oldest: dt.date = settings.OLDEST) -> dict[str, DataFrame]:
-    """Plans of every mart over the same tables.
-
-    The daily mart feeds three rollups, so it is checkpointed to the shared
-    checkpoint folder once instead of being recomputed in every branch.
-    """
+    """Plans of every mart over the landed tables."""
     t = _t(spark, base)
-    daily = build_daily(spark, base, as_of, oldest).checkpoint()
-    return {
-        "load_series": series.load_series(t.activity_landed, as_of, oldest),
-        "daily_mart": daily,
-        "weekly_mart": marts.weekly_mart(daily, t.targets),
-        "monthly_mart": marts.monthly_mart(daily, t.targets),
-        "yearly_mart": marts.yearly_mart(daily, t.activity_landed, oldest),
-        "activity_diary": staging.activity_diary(t.activity_landed, ordered=False),
-    }
+    return marts_from(t.activity_landed, t.weather_landed, t.athletes, t.body_log, t.targets, as_of, oldest)
 
 
 def mart_key_tests(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
@@ -271,82 +273,85 @@ def _form(spark, base, as_of=settings.AS_OF, oldest=settings.OLDEST) -> DataFram
     return analysis.activity_form(t.activity_landed, series.load_series(t.activity_landed, as_of, oldest))
 
 
-def activity_form(spark: SparkSession, base: str) -> DataFrame:
+def activity_form(spark: SparkSession, base: str, **build) -> DataFrame:
     """Each activity with its day's TSB, CTL and ATL."""
-    return _form(spark, base)
+    return _form(spark, base, **build)
 
 
-def form_vs_efficiency(spark: SparkSession, base: str) -> DataFrame:
+def form_vs_efficiency(spark: SparkSession, base: str, **build) -> DataFrame:
     """Per-athlete Pearson test of TSB against efficiency factor."""
-    return analysis.form_vs_efficiency(_form(spark, base))
+    return analysis.form_vs_efficiency(_form(spark, base, **build))
 
 
-def form_vs_efficiency_pooled(spark: SparkSession, base: str) -> DataFrame:
+def form_vs_efficiency_pooled(spark: SparkSession, base: str, **build) -> DataFrame:
     """Pooled Pearson test of TSB against efficiency factor."""
-    return analysis.form_vs_efficiency(_form(spark, base), pooled=True)
+    return analysis.form_vs_efficiency(_form(spark, base, **build), pooled=True)
 
 
-def speed_residuals(spark: SparkSession, base: str) -> DataFrame:
+def speed_residuals(spark: SparkSession, base: str, **build) -> DataFrame:
     """Speed and TSB residuals after each athlete's line on elevation gain.
 
     The activity rows feed both the per-athlete fit and the residuals, so they
     are checkpointed once rather than recomputing the load series per branch.
     """
-    return analysis.speed_residuals(_form(spark, base).checkpoint())
+    return analysis.speed_residuals(_form(spark, base, **build).checkpoint())
 
 
-def form_vs_speed_partial(spark: SparkSession, base: str) -> DataFrame:
+def form_vs_speed_partial(spark: SparkSession, base: str, **build) -> DataFrame:
     """Raw and elevation-controlled correlation of speed with TSB."""
-    return analysis.form_vs_speed_partial(_form(spark, base))
+    return analysis.form_vs_speed_partial(_form(spark, base, **build))
 
 
-def required_sample_size(spark: SparkSession, base: str) -> DataFrame:
+def required_sample_size(spark: SparkSession, base: str, **build) -> DataFrame:
     """Sample size needed to detect each athlete's TSB-efficiency correlation."""
-    return analysis.required_sample_size(analysis.form_vs_efficiency(_form(spark, base)))
+    return analysis.required_sample_size(analysis.form_vs_efficiency(_form(spark, base, **build)))
 
 
-def _daily(spark, base):
-    return build_daily(spark, base)
+def daily_rows(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF, oldest: dt.date = settings.OLDEST,
+               stored: bool = False) -> DataFrame:
+    """The daily mart a report works on: built from the landed tables, or the published one when ``stored``."""
+    return read_published(spark, "daily_mart") if stored else build_daily(spark, base, as_of, oldest)
 
 
-def activity_vs_temperature(spark: SparkSession, base: str) -> DataFrame:
+def activity_vs_temperature(spark: SparkSession, base: str, **build) -> DataFrame:
     """Point-biserial test of active days against temperature."""
-    return analysis.activity_vs_temperature(_daily(spark, base))
+    return analysis.activity_vs_temperature(daily_rows(spark, base, **build))
 
 
-def rain_activity_crosstab(spark: SparkSession, base: str) -> DataFrame:
+def rain_activity_crosstab(spark: SparkSession, base: str, **build) -> DataFrame:
     """Days by rain day and active day."""
-    return analysis.rain_activity_crosstab(_daily(spark, base))
+    return analysis.rain_activity_crosstab(daily_rows(spark, base, **build))
 
 
-def rain_activity_chi2(spark: SparkSession, base: str) -> DataFrame:
+def rain_activity_chi2(spark: SparkSession, base: str, **build) -> DataFrame:
     """Yates-corrected chi-square test of rain days against active days."""
-    return analysis.rain_activity_chi2(_daily(spark, base))
+    return analysis.rain_activity_chi2(daily_rows(spark, base, **build))
 
 
-def rain_active_rate(spark: SparkSession, base: str) -> DataFrame:
+def rain_active_rate(spark: SparkSession, base: str, **build) -> DataFrame:
     """Active rate on rainy and dry days."""
-    return analysis.rain_active_rate(_daily(spark, base))
+    return analysis.rain_active_rate(daily_rows(spark, base, **build))
 
 
-def indoor_only_days(spark: SparkSession, base: str) -> DataFrame:
+def indoor_only_days(spark: SparkSession, base: str, **build) -> DataFrame:
     """Active days without an outdoor-type activity."""
-    return analysis.indoor_only_days(_daily(spark, base))
+    return analysis.indoor_only_days(daily_rows(spark, base, **build))
 
 
-def cycling_day_weather(spark: SparkSession, base: str) -> DataFrame:
+def cycling_day_weather(spark: SparkSession, base: str, **build) -> DataFrame:
     """Cycling days with weather and form."""
-    return analysis.cycling_day_weather(_t(spark, base).activity_landed, _daily(spark, base))
+    return analysis.cycling_day_weather(
+        _t(spark, base).activity_landed, daily_rows(spark, base, **build), build.get("oldest", settings.OLDEST))
 
 
-def cycling_outdoor_share(spark: SparkSession, base: str) -> DataFrame:
+def cycling_outdoor_share(spark: SparkSession, base: str, oldest: dt.date = settings.OLDEST) -> DataFrame:
     """Share of cycling days with an outdoor ride."""
-    return analysis.cycling_outdoor_share(_t(spark, base).activity_landed)
+    return analysis.cycling_outdoor_share(_t(spark, base).activity_landed, oldest)
 
 
-def weekday_activity_rate(spark: SparkSession, base: str) -> DataFrame:
+def weekday_activity_rate(spark: SparkSession, base: str, **build) -> DataFrame:
     """Active rate per weekday."""
-    return analysis.weekday_activity_rate(_daily(spark, base))
+    return analysis.weekday_activity_rate(daily_rows(spark, base, **build))
 
 
 def activity_type_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -354,21 +359,21 @@ def activity_type_counts(spark: SparkSession, base: str) -> DataFrame:
     return analysis.activity_type_counts(staging.activity_diary(_t(spark, base).activity_landed, ordered=False))
 
 
-def null_profile(spark: SparkSession, base: str) -> DataFrame:
+def null_profile(spark: SparkSession, base: str, **build) -> DataFrame:
     """NULL counts per column of the diary and the daily mart."""
     return analysis.null_profile({
         "activity_diary": staging.activity_diary(_t(spark, base).activity_landed, ordered=False),
-        "daily_mart": _daily(spark, base)})
+        "daily_mart": daily_rows(spark, base, **build)})
 
 
-def describe_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
+def describe_daily_metrics(spark: SparkSession, base: str, **build) -> DataFrame:
     """Summary statistics of daily metrics per athlete."""
-    return analysis.describe_daily_metrics(_daily(spark, base))
+    return analysis.describe_daily_metrics(daily_rows(spark, base, **build))
 
 
-def weekly_target_attainment(spark: SparkSession, base: str) -> DataFrame:
+def weekly_target_attainment(spark: SparkSession, base: str, **build) -> DataFrame:
     """Athletes below, within and above weekly targets, per week."""
-    return analysis.weekly_target_attainment(marts.weekly_mart(_daily(spark, base), _t(spark, base).targets))
+    return analysis.weekly_target_attainment(marts.weekly_mart(daily_rows(spark, base, **build), _t(spark, base).targets))
 
 
 def activities_in_range(spark: SparkSession, base: str, athlete_id: str = "a1000001",
@@ -378,9 +383,10 @@ def activities_in_range(spark: SparkSession, base: str, athlete_id: str = "a1000
     return analysis.activities_in_range(diary, athlete_id, lo, hi)
 
 
-def training_gaps(spark: SparkSession, base: str, min_days: int = settings.MIN_GAP_DAYS) -> DataFrame:
+def training_gaps(spark: SparkSession, base: str, min_days: int = settings.MIN_GAP_DAYS,
+                  oldest: dt.date = settings.OLDEST) -> DataFrame:
     """Breaks between consecutive active dates."""
-    return analysis.training_gaps(_t(spark, base).activity_landed, min_days)
+    return analysis.training_gaps(_t(spark, base).activity_landed, min_days, oldest)
 
 
 def _diary(spark, base):
@@ -392,62 +398,62 @@ def metric_coverage(spark: SparkSession, base: str) -> DataFrame:
     return analysis.metric_coverage(_diary(spark, base))
 
 
-def segment_means(spark: SparkSession, base: str) -> DataFrame:
+def segment_means(spark: SparkSession, base: str, **ranges) -> DataFrame:
     """Metric means before and after the training break."""
-    return analysis.segment_means(_diary(spark, base))
+    return analysis.segment_means(_diary(spark, base), **ranges)
 
 
-def segment_welch_test(spark: SparkSession, base: str) -> DataFrame:
+def segment_welch_test(spark: SparkSession, base: str, **ranges) -> DataFrame:
     """Welch's t-test of before against after the break."""
-    return analysis.segment_welch_test(_diary(spark, base))
+    return analysis.segment_welch_test(_diary(spark, base), **ranges)
 
 
-def segment_change(spark: SparkSession, base: str) -> DataFrame:
+def segment_change(spark: SparkSession, base: str, **ranges) -> DataFrame:
     """Percentage change of metric means across the break."""
-    return analysis.segment_change(analysis.segment_means(_diary(spark, base)))
+    return analysis.segment_change(analysis.segment_means(_diary(spark, base), **ranges))
 
 
-def segment_trend_test(spark: SparkSession, base: str) -> DataFrame:
+def segment_trend_test(spark: SparkSession, base: str, **ranges) -> DataFrame:
     """Trend of metrics after the break."""
-    return analysis.segment_trend_test(_diary(spark, base))
+    return analysis.segment_trend_test(_diary(spark, base), **ranges)
 
 
-def segment_monthly_means(spark: SparkSession, base: str) -> DataFrame:
+def segment_monthly_means(spark: SparkSession, base: str, **ranges) -> DataFrame:
     """Monthly metric means after the break."""
-    return analysis.segment_monthly_means(_diary(spark, base))
+    return analysis.segment_monthly_means(_diary(spark, base), **ranges)
 
 
-def power_confound_check(spark: SparkSession, base: str) -> DataFrame:
+def power_confound_check(spark: SparkSession, base: str, **ranges) -> DataFrame:
     """Session length, intensity and load across the break on activities with power."""
-    return analysis.power_confound_check(_diary(spark, base))
+    return analysis.power_confound_check(_diary(spark, base), **ranges)
 
 
 # --- backtests -------------------------------------------------------------------
 
-def holdout_summary(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+def holdout_summary(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS, **build) -> DataFrame:
     """Test period size and active rates per athlete."""
-    return backtest.holdout_summary(_daily(spark, base), holdout_days)
+    return backtest.holdout_summary(daily_rows(spark, base, **build), holdout_days)
 
 
-def load_baseline_predictions(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+def load_baseline_predictions(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS, **build) -> DataFrame:
     """Naive load forecasts per athlete and day."""
-    return backtest.load_baseline_predictions(_daily(spark, base), holdout_days)
+    return backtest.load_baseline_predictions(daily_rows(spark, base, **build), holdout_days)
 
 
-def load_backtest_mae(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+def load_backtest_mae(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS, **build) -> DataFrame:
     """Mean absolute error of each load baseline over the test period."""
-    return backtest.load_backtest_mae(backtest.load_baseline_predictions(_daily(spark, base), holdout_days))
+    return backtest.load_backtest_mae(backtest.load_baseline_predictions(daily_rows(spark, base, **build), holdout_days))
 
 
 def activity_baseline_predictions(spark: SparkSession, base: str,
-                                  holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+                                  holdout_days: int = settings.HOLDOUT_DAYS, **build) -> DataFrame:
     """Naive active-day forecasts per athlete and day."""
-    return backtest.activity_baseline_predictions(_daily(spark, base), holdout_days)
+    return backtest.activity_baseline_predictions(daily_rows(spark, base, **build), holdout_days)
 
 
-def activity_backtest_scores(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+def activity_backtest_scores(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS, **build) -> DataFrame:
     """Accuracy, precision, recall and F1 of each activity baseline."""
-    return backtest.activity_backtest_scores(backtest.activity_baseline_predictions(_daily(spark, base), holdout_days))
+    return backtest.activity_backtest_scores(backtest.activity_baseline_predictions(daily_rows(spark, base, **build), holdout_days))
 
 
 # --- export ----------------------------------------------------------------------
@@ -457,12 +463,13 @@ def _export_sets(m: dict[str, DataFrame]) -> dict[str, DataFrame]:
             "yearly": m["yearly_mart"], "activities": m["activity_diary"]}
 
 
-def export_dashboard_json(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+def export_dashboard_json(spark: SparkSession, base: str, write: bool = True, as_of: dt.date = settings.AS_OF,
+                          oldest: dt.date = settings.OLDEST) -> DataFrame:
     """Per athlete and dataset, the mart rows as an ordered JSON array; files written only when key tests pass."""
-    m = all_marts(spark, base)
+    m = all_marts(spark, base, as_of, oldest)
     exported = export.export_dashboard_json(_export_sets(m))
     if write:
-        if quality.mart_key_tests(m).limit(1).count():
+        if not quality.mart_key_tests(m).isEmpty():
             raise ValueError("key tests failed; dashboards not published")
         written = write_table(spark, exported, "dashboard_json")
         export.write_dashboard_files(written, f"{settings.warehouse_root(spark)}/dashboards/{settings.run_id()}")
@@ -470,19 +477,24 @@ def export_dashboard_json(spark: SparkSession, base: str, write: bool = True) ->
     return exported
 
 
-def changed_exports(spark: SparkSession, base: str, now: dt.datetime = settings.NOW) -> DataFrame:
+def changed_exports(spark: SparkSession, base: str, now: dt.datetime = settings.NOW, as_of: dt.date = settings.AS_OF,
+                    oldest: dt.date = settings.OLDEST) -> DataFrame:
     """Athlete datasets that change when the fetched payloads are applied."""
     t = _t(spark, base)
-    before = _export_sets(all_marts(spark, base))
-    acts = upsert.ingest_activities(t.activity_landed, t.activity_payloads, now)
-    weather = upsert.ingest_weather(t.weather_landed, t.weather_payloads, now)
-    after = _export_sets(marts_from(acts, weather, t.athletes, t.body_log, t.targets))
-    return export.changed_exports(before, after)
+    # Several marts read the merged tables, so these are written once.
+    acts = upsert.ingest_activities(t.activity_landed, t.activity_payloads, now, oldest, as_of).checkpoint()
+    weather = upsert.ingest_weather(t.weather_landed, t.weather_payloads, now).checkpoint()
+    after = marts_from(acts, weather, t.athletes, t.body_log, t.targets, as_of, oldest)
+    return export.changed_exports(_export_sets(all_marts(spark, base, as_of, oldest)), _export_sets(after))
 
 
 def marts_from(activities: DataFrame, weather: DataFrame, athletes: DataFrame, body_log: DataFrame,
                targets: DataFrame, as_of: dt.date = settings.AS_OF, oldest: dt.date = settings.OLDEST):
-    """Every mart from given tables; the daily mart is checkpointed as in :func:`all_marts`."""
+    """Plans of every mart from given tables.
+
+    The daily mart feeds three rollups, so it is checkpointed to the shared
+    checkpoint folder once instead of being recomputed in every branch.
+    """
     daily = marts.daily_mart(activities, weather, athletes, body_log, targets, as_of, oldest).checkpoint()
     return {
         "load_series": series.load_series(activities, as_of, oldest),

@@ -23,38 +23,38 @@ from pyspark.sql import functions as F
 from loadlens import settings
 from loadlens.operators import body, export, marts, quality, series, staging, upsert
 from loadlens.sources import payloads as parsing
-from loadlens.sources.sinks import write_table
+from loadlens.sources.sinks import VersionedTable, write_table
 from loadlens.sources.tables import Tables
 
 
-def _unique(keys):
-    def check(df: DataFrame) -> None:
-        if quality.key_violations(df, "table", keys).limit(1).count():
-            raise ValueError(f"refusing to publish: key {keys} is NULL or repeated")
-    return check
-
-
 def full_refresh(spark: SparkSession, base: str, now: dt.datetime = settings.NOW, as_of: dt.date = settings.AS_OF,
-                 oldest: dt.date = settings.OLDEST, root: str | None = None) -> DataFrame:
-    """Run every step and return one row per published table with its row count and status."""
+                 oldest: dt.date = settings.OLDEST, root: str | None = None, carry_on: bool = False) -> DataFrame:
+    """Run every step and return one row per published table with its row count and status.
+
+    With ``carry_on``, fetches are merged into the tables that the last run published, where there are any.
+    """
     root = root or f"{settings.warehouse_root(spark)}/refresh"
     t = Tables(spark, base)
     run = settings.run_id()
 
+    def landed(name):
+        before = VersionedTable(spark, f"{root}/{name}").read() if carry_on else None
+        return getattr(t, name) if before is None else before
+
     def publish(df, name, keys=None):
-        return write_table(spark, df, name, root=root, version=run, check=_unique(keys) if keys else None)
+        return write_table(spark, df, name, root=root, version=run, check=quality.refuse_bad_keys(keys) if keys else None)
 
     # Payload bodies are parsed once; rejects and records are filters of the checkpointed classification.
     classified = parsing.classify_activity_payloads(t.activity_payloads).checkpoint()
     publish(parsing.rejects_of(classified), "activity_rejects")
-    acts = publish(upsert.upsert_activities(t.activity_landed, parsing.records_of(classified, oldest, as_of), now),
+    acts = publish(upsert.upsert_activities(landed("activity_landed"), parsing.records_of(classified, oldest, as_of), now),
                    "activity_landed", ["activity_id"])
     publish(parsing.quarantine_weather_payloads(t.weather_payloads), "weather_rejects")
-    weather = publish(upsert.ingest_weather(t.weather_landed, t.weather_payloads, now), "weather_landed",
+    weather = publish(upsert.ingest_weather(landed("weather_landed"), t.weather_payloads, now), "weather_landed",
                       ["location_id", "weather_date"])
     validated = body.validate_body_entries(t.body_entries)
     publish(validated.where(~F.col("accepted")), "body_entry_rejects")
-    body_log = publish(upsert.upsert_body_log(t.body_log, validated.where(F.col("accepted"))), "body_log",
+    body_log = publish(upsert.upsert_body_log(landed("body_log"), validated.where(F.col("accepted"))), "body_log",
                        ["athlete_id", "log_date"])
 
     built = {

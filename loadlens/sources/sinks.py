@@ -20,7 +20,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
     fs, p = _fs(spark, path)
     fs.create(p, False).close()
 
@@ -66,7 +67,16 @@ class VersionedTable:
         return path
 
     def publish(self, version: str) -> None:
-        _touch(self.spark, f"{self.root}/_published/{version}")
+        touch(self.spark, f"{self.root}/_published/{version}")
+
+
+def read_published(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """Latest published version of table ``name``; raises when there is none."""
+    root = root or settings.warehouse_root(spark)
+    df = VersionedTable(spark, f"{root}/{name}").read()
+    if df is None:
+        raise LookupError(f"no version of {name} is published in {root}")
+    return df
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None,

@@ -24,12 +24,12 @@ def validated_targets(targets: DataFrame) -> DataFrame:
     """
     spark = targets.sparkSession
     required = spark.createDataFrame([(m, p) for m in METRICS for p in PERIODS], "metric string, period string")
-    counts = targets.groupBy("metric", "period").agg(
+    counts = targets.where(F.col("metric").isin(*METRICS) & F.col("period").isin(*PERIODS)).groupBy("metric", "period").agg(
         F.count(F.lit(1)).alias("band_count"),
         F.min("target_min").alias("target_min"),
         F.min("target_max").alias("target_max"),
     )
-    # The target table holds a handful of bands by design, so its aggregate is broadcast.
+    # At most the six required pairs are left, so they are broadcast.
     out = required.join(F.broadcast(counts), ["metric", "period"], "left").withColumn(
         "band_count", F.coalesce("band_count", F.lit(0)).cast("long"))
     ok = F.col("band_count") == 1
@@ -52,7 +52,7 @@ def target_bands(targets: DataFrame, period: str) -> dict[str, tuple[int | None,
     driver (at most one row per metric), so a mart can inline the bounds as
     literals instead of joining a table.
     """
-    rows = {r.metric: r for r in targets.where(F.col("period") == period).groupBy("metric").agg(
+    rows = {r.metric: r for r in targets.where((F.col("period") == period) & F.col("metric").isin(*METRICS)).groupBy("metric").agg(
         F.count(F.lit(1)).alias("band_count"), F.min("target_min").alias("target_min"),
         F.min("target_max").alias("target_max")).collect()}
     bad = [f"{m}/{period} has {rows[m].band_count if m in rows else 0} bands"
