@@ -392,3 +392,35 @@ def power_confound_check(diary: DataFrame, metrics: Sequence[str] = settings.CON
     long = unpivot(rows, ["athlete_id", "segment"], metrics)
     return long.groupBy("athlete_id", "metric", "segment").agg(
         F.count(F.lit(1)).alias("activities"), F.count("value").alias("n"), F.avg("value").alias("mean"))
+
+
+def break_effect_study(diary: DataFrame, min_days: int = settings.MIN_GAP_DAYS, as_of: dt.date = settings.AS_OF,
+                       oldest: dt.date = settings.OLDEST, metrics: Sequence[str] = settings.STUDY_METRICS) -> DataFrame:
+    """Paired t-test over athletes of each metric's mean before against after a training break.
+
+    Breaks of at least ``min_days`` days cut an athlete's activities into stretches.  A break counts for a metric that
+    both neighbouring stretches recorded.  Each athlete enters with the average over their breaks.
+    """
+    rows = diary.where(F.col("athlete_id").isNotNull() & F.col("activity_date").between(F.lit(oldest), F.lit(as_of)))
+    totals = {f"{f}_{m}": (m, agg) for m in metrics for f, agg in (("sum", F.sum), ("n", F.count))}
+    days = rows.groupBy("athlete_id", "activity_date").agg(*[agg(m).alias(c) for c, (m, agg) in totals.items()])
+    by_date = Window.partitionBy("athlete_id").orderBy("activity_date")
+    pause = F.datediff("activity_date", F.lag("activity_date").over(by_date)) - 1
+    stretches = days.withColumn("opens", F.coalesce((pause >= min_days).cast("int"), F.lit(0))).withColumn(
+        "stretch", F.sum("opens").over(by_date)).groupBy("athlete_id", "stretch").agg(*[F.sum(c).alias(c) for c in totals])
+    means = stretches.select("athlete_id", "stretch", *[
+        F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}") / F.col(f"n_{m}")).alias(m) for m in metrics])
+    earlier = Window.partitionBy("athlete_id", "metric").orderBy("stretch")
+    pairs = unpivot(means, ["athlete_id", "stretch"], metrics, value="after").withColumn(
+        "before", F.lag("after").over(earlier)).where("before is not null and after is not null")
+    athletes = pairs.groupBy("athlete_id", "metric").agg(
+        F.count(F.lit(1)).alias("breaks"), F.avg("before").alias("before"), F.avg("after").alias("after"),
+        F.avg(F.col("after") - F.col("before")).alias("change"))
+    found = athletes.groupBy("metric").agg(
+        F.sum("breaks").alias("breaks"), F.count(F.lit(1)).alias("athletes"), F.avg("before").alias("mean_before"),
+        F.avg("after").alias("mean_after"), F.avg("change").alias("mean_change"), F.stddev_samp("change").alias("s"))
+    every = diary.sparkSession.createDataFrame([(m,) for m in metrics], "metric string").join(found, "metric", "left")
+    n = F.coalesce("athletes", F.lit(0))
+    t = F.when((n > 1) & (F.col("s") > 0), F.col("mean_change") / (F.col("s") / F.sqrt(n)))
+    return every.select("metric", F.coalesce("breaks", F.lit(0)).alias("breaks"), n.alias("athletes"), "mean_before",
+                        "mean_after", "mean_change", t.alias("t"), t_two_sided_p(t, (n - 1).cast("double")).alias("p"))

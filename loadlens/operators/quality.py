@@ -7,10 +7,11 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens import settings
+from loadlens.functions.columns import zero_as_null
 from loadlens.operators.staging import counted_activities, stage_activities
 
 KEY_TEST_COLUMNS = ["mart", "test", "key_column", "key_value", "rows"]
@@ -173,3 +174,35 @@ def missing_weather_days(activities: DataFrame, athletes: DataFrame, weather: Da
     w = weather_request_windows(activities, athletes, as_of, oldest).where(F.col("days") > 0)
     days = w.select("location_id", F.explode(F.sequence("first_date", "last_date")).alias("weather_date"))
     return days.join(weather.select("location_id", "weather_date"), ["location_id", "weather_date"], "left_anti")
+
+
+def _joined_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Chains of overlapping spans within ``keys``, each as one span with its totals; touching ends do not overlap."""
+    order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached > F.col("start"), 0).otherwise(1)
+    chain = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return spans.withColumn("opens", opens).withColumn("chain", chain).groupBy(*keys, "chain").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("activities").alias("activities"),
+        F.sum("secs").alias("secs"), F.sum("load").alias("load"),
+        F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources")).drop("chain")
+
+
+def overlapping_recordings(activities: DataFrame) -> DataFrame:
+    """Groups of one athlete's activities that were recorded at the same time, so that their load counts twice.
+
+    Activities without an athlete, a UTC start or a positive elapsed time are ignored.  Chains are first formed within
+    each UTC start date, then joined across dates: a shared account with very many activities is spread over its
+    dates, and each date leaves only spans that do not overlap.
+    """
+    spans = activities.where("athlete_id is not null and start_date_utc is not null and elapsed_time_secs > 0").select(
+        "athlete_id", F.floor(F.unix_micros("start_date_utc") / 86_400_000_000).alias("day"),
+        F.col("start_date_utc").alias("start"),
+        F.timestamp_add("SECOND", "elapsed_time_secs", "start_date_utc").alias("end"), F.lit(1).alias("activities"),
+        F.col("elapsed_time_secs").cast("long").alias("secs"), zero_as_null("training_load").alias("load"),
+        F.array_compact(F.array("source")).alias("sources"))
+    chains = _joined_spans(_joined_spans(spans, ["athlete_id", "day"]), ["athlete_id"])
+    return chains.where("activities > 1").select(
+        "athlete_id", F.col("start").alias("group_start"), F.col("end").alias("group_end"), "activities",
+        F.col("secs").alias("recorded_secs"), ((F.unix_micros("end") - F.unix_micros("start")) / 1e6).alias("covered_secs"),
+        F.size("sources").cast("long").alias("sources"), F.col("load").alias("total_training_load"))

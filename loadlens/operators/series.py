@@ -247,3 +247,27 @@ def load_series(activities: DataFrame, as_of: dt.date = settings.AS_OF, oldest:
 def load_seed_state(activities: DataFrame, oldest: dt.date = settings.OLDEST) -> DataFrame:
     """Provider CTL/ATL on each athlete's first activity day."""
     return seed_state(counted_activities(stage_activities(activities), oldest))
+
+
+def home_zones(athletes: DataFrame) -> DataFrame:
+    """``(athlete_id, timezone)`` of the athletes whose time zone is an IANA zone name, in exact case."""
+    known = athletes.sparkSession.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+    names = sorted({z for z in known if not z.startswith("SystemV/")} | {"EST", "HST", "MST"})  # Java lists these three apart
+    usable = athletes.where(F.col("athlete_id").isNotNull() & F.col("timezone").isin(names))
+    return usable.groupBy("athlete_id").agg(F.max("timezone").alias("timezone"))
+
+
+def load_series_by_zone(activities: DataFrame, athletes: DataFrame, as_of: dt.date = settings.AS_OF,
+                        oldest: dt.date = settings.OLDEST) -> DataFrame:
+    """The load series with days cut by each athlete's home time zone instead of the device's clock.
+
+    Activities without a UTC start, and athletes without a usable zone, keep the device's local time.
+    """
+    zones = home_zones(athletes)
+    # Counted from the epoch, the UTC wall clock does not depend on the session's time zone.
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros("start_date_utc"), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    home = F.convert_timezone(F.lit("UTC"), F.col("timezone"), utc)
+    moved = activities.join(zones, "athlete_id", "left").withColumn(
+        "start_date_local", F.coalesce(home, "start_date_local")).drop("timezone")
+    return load_series(moved, as_of, oldest).join(zones, "athlete_id", "left").select(
+        "athlete_id", "calendar_date", "timezone", "daily_training_load", "ctl", "atl", "tsb")

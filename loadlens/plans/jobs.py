@@ -89,6 +89,14 @@ def load_series(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
     return _publish(spark, df, "load_series", write)
 
 
+def load_series_by_zone(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
+                        oldest: dt.date = settings.OLDEST, write: bool = True) -> DataFrame:
+    """The load series with days cut by home time zone; published as a fully rebuilt table."""
+    t = _t(spark, base)
+    df = series.load_series_by_zone(t.activity_landed, t.athletes, as_of, oldest)
+    return _publish(spark, df, "load_series_by_zone", write)
+
+
 def build_daily(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
                 oldest: dt.date = settings.OLDEST) -> DataFrame:
     """The daily mart as a lazy plan (not written)."""
@@ -233,6 +241,11 @@ def out_of_range_activities(spark: SparkSession, base: str, oldest: dt.date = se
     return quality.out_of_range_activities(_t(spark, base).activity_landed, oldest, as_of)
 
 
+def overlapping_recordings(spark: SparkSession, base: str) -> DataFrame:
+    """Activities of one athlete recorded at the same time, whose load counts twice."""
+    return quality.overlapping_recordings(_t(spark, base).activity_landed)
+
+
 def raw_constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     """Declared-constraint violations of the landed tables."""
     t = _t(spark, base)
@@ -423,6 +436,12 @@ def segment_monthly_means(spark: SparkSession, base: str, **ranges) -> DataFrame
     return analysis.segment_monthly_means(_diary(spark, base), **ranges)
 
 
+def break_effect_study(spark: SparkSession, base: str, min_days: int = settings.MIN_GAP_DAYS,
+                       as_of: dt.date = settings.AS_OF) -> DataFrame:
+    """Whether performance and habits change across training breaks, tested over all athletes."""
+    return analysis.break_effect_study(_diary(spark, base), min_days, as_of)
+
+
 def power_confound_check(spark: SparkSession, base: str, **ranges) -> DataFrame:
     """Session length, intensity and load across the break on activities with power."""
     return analysis.power_confound_check(_diary(spark, base), **ranges)

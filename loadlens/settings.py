@@ -33,6 +33,7 @@ PRE_SEGMENT = (_dt.date(2025, 9, 1), _dt.date(2025, 12, 31))
 POST_SEGMENT = (_dt.date(2026, 3, 1), None)
 SEGMENT_METRICS = ("efficiency_factor", "decoupling", "weighted_avg_watts")
 CONFOUND_METRICS = ("moving_time_min", "intensity", "training_load")
+STUDY_METRICS = SEGMENT_METRICS + ("intensity", "training_load", "moving_time_min")
 COVERAGE_METRICS = ("efficiency_factor", "decoupling", "weighted_avg_watts", "avg_watts", "avg_heartrate")
 
 HOLDOUT_DAYS = 90
