@@ -15,6 +15,11 @@ reaches a threshold; a group is what links connect.
    class only.  The buckets whose members are then still in different groups are
    compared again, but only across groups, so a bucket of thousands of copies
    costs about as many comparisons as it has members.
+5. Copies of one text that each differ in their own way can lie just below the
+   threshold in great numbers.  What tells them apart is their rare shingles, so
+   the second comparison takes two kinds of pairs only: those whose frequent
+   shingles alone could reach the threshold, and those that share rare ones.
+   No other pair can be linked.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from loadlens.llm import graph, store, textcodes
 STEP = 32  # signature values compared between two looks at the posterior
 ROWS = 6  # signature values per band
 CHUNK = 1 << 16  # shingles hashed at a time
+RARE = 10  # a shingle of at most so many of the classes compared again is rare
 
 
 def bands_for(threshold: float, miss: float) -> int:
@@ -130,6 +136,49 @@ def _similar(percent: int, words: int):
     return similar
 
 
+def _shingle_sets(words: int):
+    @F.pandas_udf("array<long>")
+    def sets(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: textcodes.shingles(text, words).view(np.int64))
+
+    return sets
+
+
+def _across_groups(mixed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups that may reach the threshold, judged by which shingles are rare.
+
+    ``mixed`` holds ``(id, bucket, component, top)``, ``top`` being the bucket's largest group; ``texts`` their texts.
+    Two sets share at most the smaller number of frequent shingles plus the rare ones that both hold.
+    """
+    def reaches(shared: Column, total: Column) -> Column:
+        return shared * (100 + percent) >= total * percent
+
+    sets = store.save(texts.select("id", _shingle_sets(words)("text").alias("s")).select(
+        "id", F.size("s").alias("n"), F.explode("s").alias("shingle")), "shingles")
+    few = sets.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    rare = store.save(sets.join(few, "shingle"), "rare-shingles")
+    own = rare.groupBy("id").agg(F.count("*").alias("rare"))
+    traits = store.save(
+        sets.select("id", "n").distinct().join(own, "id", "left")
+        .select("id", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("frequent"))
+        .join(mixed.select("id", "component").distinct(), "id"), "traits")
+
+    def side(df: DataFrame, name: str, *keys: str) -> DataFrame:
+        return df.select(*keys, *[F.col(c).alias(f"{c}_{name}") for c in ("id", "n", "frequent", "component")])
+
+    common, total = F.least("frequent_x", "frequent_y"), F.col("n_x") + F.col("n_y")
+    members = mixed.drop("component").join(traits, "id")
+    alike = side(members.where("component <> top"), "x", "bucket").join(side(members, "y", "bucket", "top"), "bucket").where(
+        F.expr("component_x <> component_y and (component_y = top or id_x < id_y)") & reaches(common, total))
+    held = rare.where("holders > 1").select("id", "shingle").join(traits, "id")
+    sharing = side(held, "x", "shingle").join(side(held, "y", "shingle"), "shingle").where(
+        "id_x < id_y and component_x <> component_y").groupBy(
+        "id_x", "id_y", common.alias("common"), total.alias("total")).agg(F.count("*").alias("both"))
+    sharing = sharing.where(reaches(F.col("common") + F.col("both"), F.col("total")))
+    return alike.select("id_x", "id_y").unionByName(sharing.select("id_x", "id_y")).select(
+        F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
                     miss: float = 1e-6) -> DataFrame:
     """``(key, n_shingles, component_id)`` of every document.
@@ -178,10 +227,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("groups"))
     mixed = grouped.join(largest.where("groups > 1").select("bucket", F.col("top.component").alias("top")), "bucket")
     mixed = store.save(mixed, "mixed-buckets")
-    few = mixed.where("component <> top").select("bucket", F.col("id").alias("x"), F.col("component").alias("cx"))
-    across = few.join(mixed.select("bucket", F.col("id").alias("y"), F.col("component").alias("cy"), "top"), "bucket").where(
-        "cx <> cy and (cy = top or x < y)").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    more = verified(across)
+    again = base.join(mixed.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    more = verified(_across_groups(mixed, again, words, percent))
     if not more.isEmpty():
         found = graph.components(links.unionByName(more))
     groups = member.join(found.withColumnsRenamed({"node": "rep", "component": "found"}), "rep", "left").select(

@@ -143,3 +143,24 @@ def test_learned_operators_on_held_out_rows(spark):
     scores = junk.select("doc_id", quality.fit(junk, labels).score(F.col("text")).alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in scores)
     assert all((r.s >= 0.5) == (r.doc_id % 4 != 0) for r in scores if r.doc_id < 900)
+
+
+def test_chains_of_copies_just_around_the_threshold(spark):
+    """Many copies, each with edits of its own, so that most pairs lie below the threshold and some just above."""
+    r, text = random.Random(5), words(7, 120).split()
+    rows = []
+    for i in range(150):
+        copy = list(text)
+        for at in r.sample(range(120), r.choice([1, 2, 3, 4])):
+            copy[at] = r.choice(["x", "y", f"own{i}"])
+        rows.append((i, " ".join(copy)))
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (t.split() for _, t in rows)]
+    group = list(range(len(rows)))
+    for a, s in enumerate(sets):
+        for b in range(a):
+            if 100 * len(s & sets[b]) >= 85 * len(s | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 150
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()
+    assert {x.doc_id: x.component_id for x in found} == dict(enumerate(group))
