@@ -65,7 +65,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth document, the ten documents that match its most telling terms best."""
+    """For every fiftieth document, the ten documents that match its whole text best."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return search.top_k(docs, docs.where("doc_id % 50 = 0"))
 

@@ -1,10 +1,10 @@
-"""Exact BM25 top-k search.
+"""Exact BM25 top-k search with whole texts as queries.
 
-Each task indexes its own documents as a shard: postings by term, in blocks of documents with the highest
-contribution of each block.  A query first scores the blocks whose summed maxima promise most; the k-th best
-score so far is a threshold, and blocks that cannot reach it are skipped for good (block-max WAND).  Many
-queries go through these steps together.  Document counts, document frequencies and the average length are those
-of the whole corpus, so scores of different shards are comparable and merging the shards' best rows is exact.
+Each task indexes its own documents as a shard: postings by term, and a table of documents for the terms that many
+of them have.  Whole texts share some common terms with nearly every document, so no document can be skipped by
+bounds on its score: common terms are summed for many queries at once by a matrix product, rare ones from their
+postings.  Document counts, document frequencies and the average length are those of the whole corpus, so scores of
+different shards are comparable and merging the shards' best rows is exact.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from loadlens.llm import store, textcodes
 
 K1, B = 1.2, 0.75
-BLOCK = 64  # documents
 SHARD_POSTINGS = 6_000_000  # a task's shard is closed there, about 200 MB
 TERMS_HELD = 3_000_000
-QUERIES = 512  # taken through a shard together
-MARGIN = 1e-9  # sums in another order may differ by this much
+QUERY_TERMS = 1 << 17  # of the queries taken through a shard together
+CELLS = 8_000_000  # of a table or of scores held at once
+COMMON = 16  # a term is common if at least one in so many documents has it
+MARGIN = 1e-6  # sums in another order differ by less
 
 
 def _counted(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -67,57 +68,53 @@ class Shard:
         doc = np.repeat(np.arange(len(ids)), sizes)
         term, tf = np.concatenate(terms), np.concatenate(counts).astype(float)
         impact = tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[doc] / average))
-        order = np.argsort(term, kind="stable")  # documents stay in order inside a term
+        order = np.argsort(term, kind="stable")
         term, self.doc, self.impact = term[order], doc[order], impact[order]
-        new_term = np.concatenate(([True], term[1:] != term[:-1]))
-        block = self.doc // BLOCK
-        new_block = new_term | np.concatenate(([True], block[1:] != block[:-1]))
-        self.start = np.flatnonzero(new_block)  # of each block of each term
+        self.start = np.flatnonzero(np.concatenate(([True], term[1:] != term[:-1])))  # of each term's postings
         self.end = np.append(self.start[1:], len(term))
-        self.block, self.most = block[self.start], np.maximum.reduceat(self.impact, self.start)
-        self.term = term[new_term]
-        self.first = np.searchsorted(self.start, np.flatnonzero(new_term))  # first block of each term
-        self.last = np.append(self.first[1:], len(self.start))
+        self.term = term[self.start]
+        df = self.end - self.start
+        common = np.argsort(-df, kind="stable")[:CELLS // len(ids)]
+        common = common[df[common] * COMMON >= len(ids)]
+        self.row = np.full(len(self.term), -1)  # of each common term in the table
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), len(ids)))
+        row, at = _ranges(self.start[common], self.end[common])
+        self.table[row, self.doc[at]] = self.impact[at]
 
     def search(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Best ``k`` documents of each query as ``(query, doc id, score)``.
 
-        ``query`` numbers the queries from 0 in rising order, one entry per query term.
+        ``query`` numbers the queries from 0 in rising order, one entry per query term.  Scores have single
+        precision, so that equal documents have equal scores in whatever order their terms were summed.
         """
         place = np.minimum(np.searchsorted(self.term, term), len(self.term) - 1)
         here = self.term[place] == term
         query, place, weight = query[here], place[here], weight[here]
-        if not len(query):
-            return query, self.ids[:0], weight
-        entry, at = _ranges(self.first[place], self.last[place])  # blocks of each query term
-        blocks = int(self.block.max()) + 1
-        pair, back = np.unique(query[entry] * blocks + self.block[at], return_inverse=True)
-        promise = np.bincount(back, self.most[at] * weight[entry])
-        owner = pair // blocks
-        order = np.lexsort((-promise, owner))
-        rank = np.empty(len(pair), int)
-        rank[order] = np.arange(len(pair)) - np.searchsorted(owner, owner[order])
-        threshold = np.zeros(int(query[-1]) + 1)
-        left, step, best = np.ones(len(pair), bool), 2, (query[:0], query[:0], weight[:0])
-        while left.any():
-            now = left & (rank < step)
-            left &= ~now
-            mine = np.flatnonzero(now[back])
-            row, posting = _ranges(self.start[at[mine]], self.end[at[mine]])
-            row = entry[mine[row]]
-            found, where = np.unique(query[row] * len(self.ids) + self.doc[posting], return_inverse=True)
-            score = np.bincount(where, self.impact[posting] * weight[row])
-            q = np.concatenate((best[0], found // len(self.ids)))
-            d = np.concatenate((best[1], found % len(self.ids)))
-            s = np.concatenate((best[2], score))
-            order = np.lexsort((self.ids[d], -s, q))
-            q, d, s = q[order], d[order], s[order]
-            nth = np.arange(len(q)) - np.searchsorted(q, q)
-            threshold[q[nth == k - 1]] = s[nth == k - 1]
-            best = q[nth < k], d[nth < k], s[nth < k]
-            left &= promise >= threshold[owner] * (1 - MARGIN)
-            step *= 4
-        return best[0], self.ids[best[1]], best[2]
+        found = [(query[:0], self.ids[:0], weight[:0])]
+        together = max(1, CELLS // len(self.ids))
+        for first in range(0, int(query[-1]) + 1 if len(query) else 0, together):
+            own = slice(*np.searchsorted(query, (first, first + together)))
+            q, p, w = query[own] - first, place[own], weight[own]
+            if not len(q):
+                continue
+            row = self.row[p]
+            common = row >= 0
+            wanted = np.zeros((int(q[-1]) + 1, len(self.table)))
+            np.add.at(wanted, (q[common], row[common]), w[common])
+            scores = wanted @ self.table
+            q, p, w = q[~common], p[~common], w[~common]
+            bounds = np.searchsorted(q, np.arange(len(scores) + 1))
+            for i, score in enumerate(scores):
+                rare = slice(bounds[i], bounds[i + 1])
+                entry, at = _ranges(self.start[p[rare]], self.end[p[rare]])
+                score += np.bincount(self.doc[at], self.impact[at] * w[rare][entry], len(score))
+                least = np.partition(score, -k)[-k] if len(score) > k else 0
+                best = np.flatnonzero((score > 0) & (score >= least * (1 - MARGIN)))
+                value = score[best].astype(np.float32)
+                order = np.lexsort((self.ids[best], -value))[:k]
+                found.append((np.full(len(order), first + i), self.ids[best[order]], value[order].astype(float)))
+        return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,11 +125,11 @@ def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def top_k(docs: DataFrame, queries: DataFrame, key: str = "doc_id", text: str = "text", query_key: str = "doc_id",
-          query_text: str = "text", k: int = 10, terms: int = 16) -> DataFrame:
+          query_text: str = "text", k: int = 10, terms: int | None = None) -> DataFrame:
     """The ``k`` best documents of every query: ``(query_id, rank, <key>, score)``.
 
-    A query is the ``terms`` terms of its whole text with the highest tf-idf weight (all, when it has fewer);
-    documents are scored by BM25 with all their terms.  Terms are runs without ASCII white space, A-Z as a-z.
+    A query is all distinct terms of its whole text, or only the ``terms`` ones with the highest tf-idf weight if that
+    is given; documents are scored by BM25 with all their terms.  Terms are runs without ASCII white space, A-Z as a-z.
     Equal scores rank by key.  Queries or documents without words, and queries whose terms no document has, give no rows.
     Keys are whole numbers.  The queries lie in the shared folder, and tasks read them in blocks.
     """
@@ -150,11 +147,14 @@ def top_k(docs: DataFrame, queries: DataFrame, key: str = "doc_id", text: str =
 
     asked = queries.select(F.col(query_key).cast("long").alias("id"), F.col(query_text).cast("string").alias("text"))
     idf = F.log1p((F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    best = Window.partitionBy("query_id").orderBy(F.desc(F.col("tf") * F.col("weight")), "term")
     chosen = (asked.mapInPandas(split, "query_id long, term long, tf long").join(statistics, "term")
-              .withColumn("weight", idf).withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= terms))
+              .withColumn("weight", idf))
+    if terms is not None:
+        best = Window.partitionBy("query_id").orderBy(F.desc(F.col("tf") * F.col("weight")), "term")
+        chosen = chosen.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= terms)
     folder = store.new_folder(spark, "queries")
-    chosen.select("query_id", "term", "weight").write.parquet(folder)  # a query's rows are in one file, next to each other
+    (chosen.select("query_id", "term", "weight").repartition("query_id").sortWithinPartitions("query_id", "term")
+     .write.parquet(folder))  # a query's rows are in one file, next to each other
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, term, tf, size = [], [], [], 0
@@ -186,13 +186,13 @@ def top_k(docs: DataFrame, queries: DataFrame, key: str = "doc_id", text: str =
 
 
 def _query_blocks(folder: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The written queries in blocks of about ``QUERIES``; a query is never split."""
+    """The written queries in blocks of about ``QUERY_TERMS`` terms; a query is never split."""
     fs, path = store.filesystem(folder)
     for info in fs.get_file_info(store.pafs.FileSelector(path)):
         if not info.path.endswith(".parquet"):
             continue
         rest = None
-        for batch in pq.ParquetFile(info.path, filesystem=fs).iter_batches(QUERIES * 16):
+        for batch in pq.ParquetFile(info.path, filesystem=fs).iter_batches(QUERY_TERMS):
             part = [batch.column(c).to_numpy() for c in ("query_id", "term", "weight")]
             if rest is not None:
                 part = [np.concatenate(x) for x in zip(rest, part)]

@@ -56,14 +56,15 @@ def test_shared_lines_equal_a_plain_count(docs):
     assert got[0].text is None and got[0].signature == "x"
 
 
-def test_search_equals_scoring_every_document(docs):
+@pytest.mark.parametrize("setting", [{}, {"terms": 10_000}])
+def test_search_equals_scoring_every_document(docs, setting):
     rows = {r.doc_id: collections.Counter((r.text or "").lower().split()) for r in docs.collect()}
     rows = {i: c for i, c in rows.items() if c}
     df = collections.Counter(w for c in rows.values() for w in c)
     average = sum(c.total() for c in rows.values()) / len(rows)
     idf = {w: math.log1p((len(rows) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
     found = collections.defaultdict(list)
-    for r in search.top_k(docs, docs, k=5, terms=10_000).orderBy("query_id", "rank").collect():
+    for r in search.top_k(docs, docs, k=5, **setting).orderBy("query_id", "rank").collect():
         found[r.query_id].append(r.score)
     assert set(found) == set(rows)
     for q, terms in rows.items():
