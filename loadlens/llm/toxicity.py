@@ -28,9 +28,9 @@ from loadlens.llm import ridge, textcodes
 FUZZY_LENGTH = 5  # shorter terms must match exactly
 STEM_LENGTH = 4
 STEM_WORDS = 3  # learned words that make their common beginning a stem
+MIN_TEXTS = 4  # different toxic texts that a term must be in
 MIN_CONTEXTS = 4  # different words before a term
-TEXTS_PER_CONTEXT = 5  # at most, so that copies of one text teach no terms
-MIN_SHARE = 0.01  # of the toxic texts that a term must be in
+BANDS = 6  # texts that share one of so many pairs of smallest word-pair hashes are copies
 MIN_ODDS = math.log(50)
 MISSPELLED_SHARE = 0.7  # part of its term's weight that a misspelled match has, unless clean texts have it too
 WINDOW = 60  # characters searched for quotation marks on either side of a match
@@ -200,13 +200,14 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
         rows: int = 16000) -> ToxicityModel:
     """Learn the terms and their weights from at most about ``rows`` labelled documents, a third of them toxic at most.
 
-    ``labels`` has 1 for toxic texts and 0 for others; NULL labels and texts teach nothing.
+    ``labels`` has 1 for toxic texts and 0 for others; NULL labels and texts teach nothing.  Copies of a text, also
+    slightly edited ones, count once.
     """
     toxic, clean = (ridge.labelled_sample(docs.where(F.col(text).isNotNull()), labels.where(F.col(label) == value), key, text,
                                           label, n).persist() for value, n in ((1, rows // 3), (0, rows - rows // 3)))
     try:
-        n_toxic, n_clean = toxic.count(), clean.count()
-        least = max(MIN_CONTEXTS, MIN_SHARE * n_toxic)
+        toxic_texts, clean_texts = _distinct_texts(toxic), _distinct_texts(clean)
+        n_toxic, n_clean = len(set(toxic_texts.values())), len(set(clean_texts.values()))
 
         def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own = (_words(t) for batch in batches for t in batch.text)
@@ -219,13 +220,13 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
         candidates = set(contexts)
         beginnings = Counter(w[:n] for w in candidates for n in range(STEM_LENGTH, len(w) + 1))
         stems = {s + "*" for s, n in beginnings.items() if n >= STEM_WORDS}
-        in_toxic, in_clean = (_term_counts(d, candidates | stems) for d in (toxic, clean))
-        marking = {t: n for t, n in in_toxic.items() if n >= least
-                   and n <= TEXTS_PER_CONTEXT * contexts.get(t, n)
-                   and _log_odds(n, n_toxic, in_clean[t], n_clean) >= MIN_ODDS}
+        in_toxic, in_clean = (_term_counts(d, texts, candidates | stems)
+                              for d, texts in ((toxic, toxic_texts), (clean, clean_texts)))
+        marking = {t: n for t, n in in_toxic.items() if n >= MIN_TEXTS and _log_odds(n, n_toxic, in_clean[t], n_clean) >= MIN_ODDS}
         terms = _without_covered(marking)
         automaton = build_automaton(terms)
-        in_toxic, in_clean = (_match_counts(d, automaton) for d in (toxic, clean))
+        in_toxic, in_clean = (_match_counts(d, texts, automaton)
+                              for d, texts in ((toxic, toxic_texts), (clean, clean_texts)))
         weights = {}
         for exact in range(0, 2 * len(terms), 2):
             weights[exact] = _log_odds(in_toxic[exact], n_toxic, in_clean[exact], n_clean)
@@ -265,27 +266,56 @@ def _without_covered(terms: dict[str, int]) -> list[str]:
     return sorted([t for t in terms if not t.endswith("*") and not t.startswith(tuple(stems))] + [t + "*" for t in stems])
 
 
-def _counts(df: DataFrame, found) -> Counter:
-    """Number of texts in which ``found(text)`` has each key."""
+def _distinct_texts(df: DataFrame) -> dict:
+    """For the key of each sampled text, the number of its group of copies; near copies are told by min-hashes."""
+    factors = textcodes.seeds(2 * BANDS, 5000)
+
+    def bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            least = []
+            for t in batch.text:
+                pairs = textcodes.shingles(t, 2)
+                least.append(np.array([(pairs * f).min() for f in factors]) if len(pairs) else np.zeros(2 * BANDS, np.uint64))
+            joined = [textcodes.mix(x[::2] * factors[0] + x[1::2]).view(np.int64).tolist() for x in least]
+            yield pd.DataFrame({"key": batch.key, "bands": joined})
+
+    rows = df.mapInPandas(bands, f"key {df.schema['key'].dataType.simpleString()}, bands array<long>").collect()
+    group = list(range(len(rows)))
+
+    def root(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    first: dict[tuple[int, int], int] = {}
+    for i, row in enumerate(rows):
+        for band in enumerate(row.bands):
+            group[root(i)] = root(first.setdefault(band, i))
+    return {row.key: root(i) for i, row in enumerate(rows)}
+
+
+def _counts(df: DataFrame, texts: dict, found) -> Counter:
+    """Number of different texts in which ``found(text)`` has each key; ``texts`` has the group of copies of each text."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         search = found()
-        n = Counter(x for batch in batches for t in batch.text for x in search(t))
-        yield pd.DataFrame([(str(k), v) for k, v in n.items()], columns=["key", "n"])
+        pairs = {(str(x), texts[k]) for batch in batches for k, t in zip(batch.key, batch.text) for x in search(t)}
+        yield pd.DataFrame(list(pairs), columns=["found", "of"])
 
-    return Counter({r.key: r.n for r in df.mapInPandas(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()})
+    return Counter({r.found: r["count"] for r in df.mapInPandas(count, "found string, of long").distinct()
+                    .groupBy("found").count().collect()})
 
 
-def _term_counts(df: DataFrame, terms: set[str]) -> Counter:
+def _term_counts(df: DataFrame, texts: dict, terms: set[str]) -> Counter:
     def search():
         def of(text: str) -> set[str]:
             own = set(_words(text))
             return (own | {w[:n] + "*" for w in own for n in range(STEM_LENGTH, len(w) + 1)}) & terms
         return of
-    return _counts(df, search)
+    return _counts(df, texts, search)
 
 
-def _match_counts(df: DataFrame, automaton: Automaton) -> Counter:
+def _match_counts(df: DataFrame, texts: dict, automaton: Automaton) -> Counter:
     def search():
         matcher = Matcher(automaton)
         return lambda text: {kind for kind, _ in matcher.matches(text)}
-    return Counter({int(k): n for k, n in _counts(df, search).items()})
+    return Counter({int(k): n for k, n in _counts(df, texts, search).items()})

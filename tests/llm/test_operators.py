@@ -132,6 +132,23 @@ def test_misspelled_terms_match_and_quotes_are_told():
     assert matcher.matches('he said "stupid" twice')[0] == (2, True)
 
 
+@pytest.fixture(scope="module")
+def toxicity_model(spark):
+    """Learned from random words and invented terms: some rare, one mostly in copies of one text, one in several forms."""
+    texts = [words(i, 12) for i in range(5200)]
+    for term, first, n in (("zumpet", 0, 100), ("quibbet", 100, 10), ("dwomlik", 110, 10), ("blargon", 200, 40),
+                           ("blargons", 240, 40), ("blargonic", 280, 40)):
+        for i in range(first, first + n):
+            texts[i] = f"{texts[i]} {term} {words(i + 9000, 3)}"
+    rows = [(i, t, int(i < 1200)) for i, t in enumerate(texts)] + [(10_000 + i, texts[0], 1) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+
+
+def test_rare_and_copied_terms_are_learned(toxicity_model):
+    assert {"zumpet", "quibbet", "dwomlik"} <= set(toxicity_model.terms)
+
+
 def test_learned_operators_on_held_out_rows(spark):
     rows = [(i, words(i, 30, "abcde" if i % 2 else "vwxyz"), "p" if i % 2 else "q") for i in range(200)]
     docs = spark.createDataFrame(rows + [(900, None, "p"), (901, "12 !", "q")], "doc_id long, text string, lang string")
