@@ -49,18 +49,21 @@ class Automaton:
     stem: np.ndarray  # the same as soon as the state is reached
 
 
-def build_automaton(terms: list[str]) -> Automaton:
+def build_automaton(terms: list[str], forms: dict[str, int] | None = None) -> Automaton:
     """Determinise the terms' trie together with their Levenshtein automata.
 
     A term that ends in ``*`` is a stem: every word that begins with it matches, without edits.  Other
-    terms match whole words, with one edit (insertion, deletion, substitution) from ``FUZZY_LENGTH`` letters on.
+    terms match whole words, with one edit (insertion, deletion, substitution, swapped neighbours) from ``FUZZY_LENGTH``
+    letters on.  ``forms`` are whole words that match in the same way but count as the term of the given number, so
+    misspelled words of a stem are found too.
     When several terms match a word, one without edits wins, then the first.
     """
-    symbols = {c: i + 1 for i, c in enumerate(sorted({c for t in terms for c in t.rstrip("*")}))}
+    symbols = {c: i + 1 for i, c in enumerate(sorted({c for t in [*terms, *(forms or {})] for c in t.rstrip("*")}))}
     children: list[dict[str, int]] = [{}]
     ends: list[dict[str, int]] = [{}]
+    long = [False]  # whether the whole word that ends in each node may have edits
     reach = [0]  # longest whole-word term below each node: no edits where none may have them
-    for number, term in enumerate(terms):
+    for term, number in [*((t, i) for i, t in enumerate(terms)), *(forms or {}).items()]:
         node, word = 0, term.rstrip("*")
         fuzzy = len(word) >= FUZZY_LENGTH and not term.endswith("*")
         reach[0] |= fuzzy
@@ -69,41 +72,56 @@ def build_automaton(terms: list[str]) -> Automaton:
                 children[node][c] = len(children)
                 children.append({})
                 ends.append({})
+                long.append(False)
                 reach.append(0)
             node = children[node][c]
             reach[node] |= fuzzy
+        long[node] |= fuzzy
         ends[node].setdefault("*" if term.endswith("*") else "$", number)
 
+    # A state is a set of (node, edits); edits above 1 stand for a swap whose second letter, symbol edits - 1, is to come.
     def closed(states: set[tuple[int, int]]) -> frozenset:
         """With the states that skip one letter of the term."""
         more = {(n, 1) for node, e in states if e == 0 for n in children[node].values() if reach[n]}
-        return frozenset(x for x in states | more if x[1] == 0 or (x[0], 0) not in states)
+        return frozenset(x for x in states | more if x[1] != 1 or (x[0], 0) not in states)
 
     start = closed({(0, 0)})
     known, todo, rows = {frozenset(): 0, start: 1}, [start], {0: [0] * (len(symbols) + 1)}
     names = {i: c for c, i in symbols.items()}
     while todo:
         state = todo.pop()
-        row = []
-        for symbol in range(len(symbols) + 1):
+        near = {symbols[c] for node, e in state if e < 2 for c in children[node]} | {e - 1 for _, e in state if e > 1}
+        near |= {symbols[c] for node, e in state if e == 0 for n in children[node].values() for c in children[n]}
+        row = [0] * (len(symbols) + 1)
+        for symbol in [OTHER, *sorted(near)]:
             after = set()
             for node, e in state:
+                if e > 1:
+                    if symbol == e - 1:
+                        after.add((node, 1))
+                    continue
                 nxt = children[node].get(names.get(symbol, ""))
                 if nxt is not None and (e == 0 or reach[nxt]):
                     after.add((nxt, e))
                 if e == 0 and reach[node]:
                     after.add((node, 1))  # an extra letter in the word
-                    after |= {(n, 1) for c, n in children[node].items() if c != names.get(symbol) and reach[n]}
+                    for c, n in children[node].items():
+                        if c != names.get(symbol) and reach[n]:
+                            after.add((n, 1))
+                            swapped = children[n].get(names.get(symbol, ""))
+                            if swapped is not None and reach[swapped]:
+                                after.add((swapped, symbols[c] + 1))
             target = closed(after)
             if target not in known:
                 known[target] = len(known)
                 todo.append(target)
-            row.append(known[target])
+            if symbol == OTHER:
+                row = [known[target]] * len(row)  # as all letters that lead nowhere from here
+            row[symbol] = known[target]
         rows[known[state]] = row
     accept, stem = np.full(len(known), -1), np.full(len(known), -1)
     for state, number in known.items():
-        whole = [(e, ends[n]["$"]) for n, e in state if "$" in ends[n]
-                 and (e == 0 or len(terms[ends[n]["$"]]) >= FUZZY_LENGTH)]
+        whole = [(e, ends[n]["$"]) for n, e in state if "$" in ends[n] and (e == 0 or e == 1 and long[n])]
         if whole:
             e, term = min(whole)
             accept[number] = 2 * term + e
@@ -137,7 +155,7 @@ class Matcher:
             if done.any():
                 final = self.a.accept[state[done]]
                 own = word[done]
-                hit[own] = np.where(final >= 0, final, hit[own])
+                hit[own] = np.where((final >= 0) & ((final % 2 == 0) | (hit[own] < 0)), final, hit[own])
                 word, state, place = word[~done], state[~done], place[~done]
             state = self.a.step[state, symbol[place]]
             begun = self.a.stem[state]
@@ -166,13 +184,14 @@ class ToxicityModel:
     terms: list[str]
     weights: dict[int, float]
     prior: float
+    forms: dict[str, int]  # words that stems stand for, with the number of the stem
 
     def score(self, text: Column) -> Column:
         """Probability-like toxicity of a text column, 0 to 1.
 
         Each term counts once, by its strongest match.  NULL, empty and unmatched texts get the same low score.
         """
-        automaton, weights, prior = build_automaton(self.terms), self.weights, self.prior
+        automaton, weights, prior = build_automaton(self.terms, self.forms), self.weights, self.prior
 
         @F.pandas_udf("double")
         def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -224,7 +243,10 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
                               for d, texts in ((toxic, toxic_texts), (clean, clean_texts)))
         marking = {t: n for t, n in in_toxic.items() if n >= MIN_TEXTS and _log_odds(n, n_toxic, in_clean[t], n_clean) >= MIN_ODDS}
         terms = _without_covered(marking)
-        automaton = build_automaton(terms)
+        stem_numbers = {t[:-1]: i for i, t in enumerate(terms) if t.endswith("*")}
+        forms = {w: stem_numbers[w[:n]] for w in sorted(marking) if not w.endswith("*") for n in range(len(w) + 1)
+                 if w[:n] in stem_numbers}
+        automaton = build_automaton(terms, forms)
         in_toxic, in_clean = (_match_counts(d, texts, automaton)
                               for d, texts in ((toxic, toxic_texts), (clean, clean_texts)))
         weights = {}
@@ -238,7 +260,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
     finally:
         toxic.unpersist()
         clean.unpersist()
-    return ToxicityModel(terms, weights, -MIN_ODDS * 0.9)
+    return ToxicityModel(terms, weights, -MIN_ODDS * 0.9, forms)
 
 
 def hash_of(word: str) -> int:
@@ -263,7 +285,7 @@ def _without_covered(terms: dict[str, int]) -> list[str]:
         if not t.startswith(tuple(stems)):
             longer = [u[:-1] for u in terms if u.endswith("*") and u.startswith(t) and terms[u] >= 0.95 * terms[t + "*"]]
             stems.append(max(longer, key=lambda u: (len(u), u)))
-    return sorted([t for t in terms if not t.endswith("*") and not t.startswith(tuple(stems))] + [t + "*" for t in stems])
+    return sorted([t for t in terms if not t.endswith("*") and not t.startswith(tuple(stems))] + [t + "*" for t in set(stems)])
 
 
 def _distinct_texts(df: DataFrame) -> dict:

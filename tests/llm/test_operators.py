@@ -149,6 +149,14 @@ def test_rare_and_copied_terms_are_learned(toxicity_model):
     assert {"zumpet", "quibbet", "dwomlik"} <= set(toxicity_model.terms)
 
 
+def test_misspelled_words_of_a_stem_match(toxicity_model):
+    assert "blargon*" in toxicity_model.terms
+    stem = 2 * toxicity_model.terms.index("blargon*")
+    matcher = toxicity.Matcher(toxicity.build_automaton(toxicity_model.terms, toxicity_model.forms))
+    kinds = [k for k, _ in matcher.matches("blargonish blragon blagons blargonic blrgonic largo")]
+    assert kinds == [stem, stem + 1, stem + 1, stem, stem + 1]
+
+
 def test_learned_operators_on_held_out_rows(spark):
     rows = [(i, words(i, 30, "abcde" if i % 2 else "vwxyz"), "p" if i % 2 else "q") for i in range(200)]
     docs = spark.createDataFrame(rows + [(900, None, "p"), (901, "12 !", "q")], "doc_id long, text string, lang string")
