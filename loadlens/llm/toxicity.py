@@ -256,7 +256,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
             weights[misspelled] = MISSPELLED_SHARE * weights[exact]
             if in_clean[misspelled]:
                 weights[misspelled] = min(weights[misspelled], _log_odds(in_toxic[misspelled], n_toxic, in_clean[misspelled], n_clean))
-        weights = {k: w for k, w in weights.items() if w >= MIN_ODDS}
+        weights = {k: w for k, w in weights.items() if w > 0 and weights[k & ~1] >= MIN_ODDS}
     finally:
         toxic.unpersist()
         clean.unpersist()

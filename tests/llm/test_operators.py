@@ -157,6 +157,12 @@ def test_misspelled_words_of_a_stem_match(toxicity_model):
     assert kinds == [stem, stem + 1, stem + 1, stem, stem + 1]
 
 
+def test_misspelled_rare_terms_add_up(spark, toxicity_model):
+    texts = spark.createDataFrame([(0, "a quibet b"), (1, "a quibet b dwomlic"), (2, "a quibbet b")], "i int, text string")
+    scores = [r.s for r in texts.orderBy("i").select(toxicity_model.score(F.col("text")).alias("s")).collect()]
+    assert 0.03 < scores[0] < 0.5 < min(scores[1:])
+
+
 def test_learned_operators_on_held_out_rows(spark):
     rows = [(i, words(i, 30, "abcde" if i % 2 else "vwxyz"), "p" if i % 2 else "q") for i in range(200)]
     docs = spark.createDataFrame(rows + [(900, None, "p"), (901, "12 !", "q")], "doc_id long, text string, lang string")
