@@ -3,16 +3,16 @@
 The page streams through the standard library's HTML parser, which gives lines of text:
 the page's blocks.  Each line's ratio of text to tags is smoothed with a Gaussian window,
 and a threshold from clustering the smoothed ratios splits dense lines from sparse ones.
-Dense lines tell which regions of the page are content; those regions are taken whole, so a short
-paragraph between long ones is kept.  Menus, headers, footers, sidebars, notices, adverts,
-forms and reader comments are told by their elements, roles and class names and belong to no
-region.
+Articles are taken whole. On pages without one, the dense lines tell where the content is: everything below the
+element that holds them and their neighbours is taken, short paragraphs and headings too, except lists of links.
+Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are told by their elements, roles and
+class names and belong to no region.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,7 +35,7 @@ MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|breadcrumbs?|commen
                     r"menus?|modal|nav|navbar|navigation|newsletter|notices?|overlay|pagination|popup|promos?|related|respond|"
                     r"share|sharing|sidebars?|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])", re.I)
 SIGMA = 1.0
-TOP = 0.1  # regions with a smaller part of the densest region's text are no content
+MENU = 3  # links that make a region without other text a menu
 
 
 class _Lines(HTMLParser):
@@ -46,6 +46,10 @@ class _Lines(HTMLParser):
         self.stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, region, is it hidden, in an article
         self.lines: list[tuple[int, str, int]] = []
         self.articles: set[int] = set()
+        self.parents = [0]  # of each region
+        self.links: Counter[int] = Counter()  # in each region
+        self.plain: set[int] = set()  # regions with text outside links
+        self.linked = False
         self.text: list[str] = []
         self.tags, self.count = 0, 0
 
@@ -61,6 +65,9 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
         self.tags += 1
+        if tag == "a":
+            self.linked = True
+            self.links[self.stack[-1][1]] += 1
         if tag in VOID or tag not in BLOCKS and tag not in NO_TEXT and tag != "button":
             return
         if tag == "p":
@@ -73,6 +80,7 @@ class _Lines(HTMLParser):
                           MARKED.search(given.get(k, "")) for k in ("class", "id")))
         if tag in REGIONS and not inside:
             self.count += 1
+            self.parents.append(region)
             region = self.count
             if tag in ("article", "main") or ("role", "main") in attrs:
                 inside = True
@@ -94,11 +102,15 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
         self.tags += 1
+        if tag == "a" or tag in BLOCKS:
+            self.linked = False
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if not self.stack[-1][2]:
             self.text.append(data)
+            if not self.linked and any(map(str.isalnum, data)):
+                self.plain.add(self.stack[-1][1])
 
 
 def dense(ratios: np.ndarray) -> np.ndarray:
@@ -130,15 +142,30 @@ def main_text(html: str | None) -> str:
     parser._end_line()
     lines = parser.lines
     if parser.articles & {region for region, *_ in lines}:
-        lines = [x for x in lines if x[0] in parser.articles]
+        return "\n\n".join(text for region, text, _ in lines if region in parser.articles)
+    lines = [x for x in lines if x[0] in parser.plain or parser.links[x[0]] < MENU]
     if not lines:
         return ""
     upper = dense(np.array([len(text) / max(1, tags) for _, text, tags in lines]))
-    weight: dict[int, int] = defaultdict(int)
-    for (region, text, _), is_dense in zip(lines, upper):
-        weight[region] += len(text) * bool(is_dense)
-    least = TOP * max(weight.values())
-    return "\n\n".join(text for region, text, _ in lines if weight[region] >= least)
+    content = _below_common_ancestor({region for (region, *_), is_dense in zip(lines, upper) if is_dense}, parser.parents)
+    return "\n\n".join(text for region, text, _ in lines if content[region])
+
+
+def _below_common_ancestor(regions: set[int], parents: list[int]) -> list[bool]:
+    """Which regions lie in the smallest one that holds all the given ones and what stands next to them.
+
+    ``parents`` has the region around each region, which always has a smaller number.
+    """
+    left = {parents[r] for r in regions}
+    for region in range(len(parents) - 1, 0, -1):
+        if region in left and len(left) > 1:
+            left.remove(region)
+            left.add(parents[region])
+    (top,) = left
+    below = [False] * len(parents)
+    for region, parent in enumerate(parents):
+        below[region] = region == top or below[parent]
+    return below
 
 
 def extract(html: Column) -> Column:

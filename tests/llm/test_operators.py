@@ -125,6 +125,16 @@ def test_main_text_leaves_out_boilerplate():
     assert maintext.main_text(None) == maintext.main_text("") == maintext.main_text("<p") == ""
 
 
+def test_main_text_keeps_short_parts_beside_long_ones():
+    menu = "<div><a href=/a>Home</a> <a href=/b>News</a> <a href=/c>About</a></div>"
+    long, short = [f"<p>{words(i, 60)}</p>" for i in range(30)], "<p>A short part.</p>"
+    page = f"<body>{menu}<div><div><h1>Title</h1></div><section>{''.join(long)}</section><section>{short}</section></div>"
+    text = maintext.main_text(page).split("\n\n")
+    assert text == ["Title", *(words(i, 60) for i in range(30)), "A short part."]
+    several = f"<article>{''.join(long)}</article><article>{short}</article>"
+    assert maintext.main_text(several).endswith("\n\nA short part.")
+
+
 def test_misspelled_terms_match_and_quotes_are_told():
     matcher = toxicity.Matcher(toxicity.build_automaton(["fool", "stupid", "brain*"]))
     kinds = [k for k, _ in matcher.matches("a stupid stupd stuupid st0pid fools brainless stud")]
