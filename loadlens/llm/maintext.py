@@ -6,7 +6,8 @@ and a threshold from clustering the smoothed ratios splits dense lines from spar
 Articles are taken whole. On pages without one, the dense lines tell where the content is: everything below the
 element that holds them and their neighbours is taken, short paragraphs and headings too, except lists of links.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are told by their elements, roles and
-class names and belong to no region.
+class names and left out. A class name does not count on an article, nor on an element with most of the text of a page
+that has no article elsewhere.
 """
 
 from __future__ import annotations
@@ -30,20 +31,23 @@ NO_TEXT = frozenset("head script style noscript template title svg math iframe o
                     "option datalist".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog button".split())
 ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu menubar".split())
-# Words of class names and ids that mark parts which are not the article.
-MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|"
+# Class names and ids of parts which are not the article: one of these words, or several joined.
+MARKED = re.compile(r"(?:(?:^|[_-])(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|"
                     r"menus?|modal|nav|navbar|navigation|newsletter|notices?|overlay|pagination|popup|promos?|related|respond|"
-                    r"share|sharing|sidebars?|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])", re.I)
+                    r"share|sharing|sidebars?|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[_-]))+", re.I)
 SIGMA = 1.0
 MENU = 3  # links that make a region without other text a menu
 
 
 class _Lines(HTMLParser):
-    """Collects ``(region, text, tags)`` of every block outside boilerplate."""
+    """Collects ``(region, text, tags)`` of every block outside boilerplate, and which marked element it is in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, region, is it hidden, in an article
+        # Tag, region, is it hidden, in an article, innermost element with a marked class name or id (0: none).
+        self.stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
+        self.marks: list[int] = []  # of each line
+        self.around = [0]  # the marked element around each marked element
         self.lines: list[tuple[int, str, int]] = []
         self.articles: set[int] = set()
         self.parents = [0]  # of each region
@@ -57,6 +61,7 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             self.lines.append((self.stack[-1][1], text, self.tags))
+            self.marks.append(self.stack[-1][4])
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -72,12 +77,15 @@ class _Lines(HTMLParser):
             return
         if tag == "p":
             self._close("p", until=REGIONS)
-        _, region, hidden, inside = self.stack[-1]
+        _, region, hidden, inside, mark = self.stack[-1]
         if not hidden:
             given = {k: v or "" for k, v in attrs}
             hidden = (tag in NO_TEXT or tag in BOILERPLATE or tag == "header" and not inside or "hidden" in given
-                      or given.get("role", "").lower() in ROLES or tag != "body" and any(
-                          MARKED.search(given.get(k, "")) for k in ("class", "id")))
+                      or given.get("role", "").lower() in ROLES)
+            names = f"{given.get('class', '')} {given.get('id', '')}".split()
+            if tag not in ("body", "article", "main") and ("role", "main") not in attrs and any(map(MARKED.fullmatch, names)):
+                self.around.append(mark)
+                mark = len(self.around) - 1
         if tag in REGIONS and not inside:
             self.count += 1
             self.parents.append(region)
@@ -85,7 +93,21 @@ class _Lines(HTMLParser):
             if tag in ("article", "main") or ("role", "main") in attrs:
                 inside = True
                 self.articles.add(region)
-        self.stack.append((tag, region, hidden, inside))
+        self.stack.append((tag, region, hidden, inside, mark))
+
+    def unmarked(self) -> list[tuple[int, str, int]]:
+        """Lines outside marked elements; one with most of the page's text counts as marked only beside an article."""
+        size = [0] * len(self.around)
+        for (_, text, _), mark in zip(self.lines, self.marks):
+            size[mark] += len(text)
+        total = sum(size)
+        for mark in range(len(size) - 1, 0, -1):
+            size[self.around[mark]] += size[mark]
+        beside = any(region in self.articles and not mark for (region, *_), mark in zip(self.lines, self.marks))
+        shown = [True] * len(size)
+        for mark in range(1, len(size)):
+            shown[mark] = not beside and 2 * size[mark] > total and shown[self.around[mark]]
+        return [line for line, mark in zip(self.lines, self.marks) if shown[mark]]
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an element
@@ -140,7 +162,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser._end_line()
-    lines = parser.lines
+    lines = parser.unmarked()
     if parser.articles & {region for region, *_ in lines}:
         return "\n\n".join(text for region, text, _ in lines if region in parser.articles)
     lines = [x for x in lines if x[0] in parser.plain or parser.links[x[0]] < MENU]

@@ -135,6 +135,13 @@ def test_main_text_keeps_short_parts_beside_long_ones():
     assert maintext.main_text(several).endswith("\n\nA short part.")
 
 
+def test_main_text_of_pages_whose_layout_has_marked_names():
+    article = "<article class='post category-social'><p>The text.</p></article>"
+    assert maintext.main_text(f"<div id=page class='site has-sidebar'>{article}<div class=cookie-notice>Ok?</div></div>") == "The text."
+    assert maintext.main_text(f"<div class=widget>{article}<div class=ad>Buy</div></div>") == "The text."
+    assert maintext.main_text(f"{article}<div id=comments><article>{words(1, 50)}</article></div>") == "The text."
+
+
 def test_misspelled_terms_match_and_quotes_are_told():
     matcher = toxicity.Matcher(toxicity.build_automaton(["fool", "stupid", "brain*"]))
     kinds = [k for k, _ in matcher.matches("a stupid stupd stuupid st0pid fools brainless stud")]
