@@ -98,14 +98,14 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", rows: int = 8000,
         landmarks: int = 24, penalty: float = 1e-3) -> LanguageModel:
-    """Learn the languages of ``labelled`` from at most about ``rows`` of its rows.
+    """Learn the languages of ``labelled`` from about ``rows`` of its rows, shared equally so that rare languages count.
 
     Rows with a NULL label or a text without letters teach nothing.  ``landmarks`` texts stand for
     each language; medium-sized ones are preferred, which keeps the model small.
     """
-    sample = ridge.bounded_sample(
+    sample = ridge.sample_of_each(
         labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-        .where("lang is not null and text rlike '\\\\p{L}'"), rows, F.col("key")).persist()
+        .where("lang is not null and text rlike '\\\\p{L}'"), rows, landmarks, F.col("key"), "lang").persist()
     try:
         order = Window.partitionBy("lang").orderBy(
             (~F.length("text").between(300, 5000)).cast("int"), F.xxhash64("key", F.lit(11)), "text")

@@ -27,6 +27,20 @@ def bounded_sample(df: DataFrame, rows: int, key: Column) -> DataFrame:
     return df.repartition(PARTS)
 
 
+def sample_of_each(df: DataFrame, rows: int, least: int, key: Column, by: str) -> DataFrame:
+    """An equal share of about ``rows`` rows for each value of ``by``, but about ``least`` rows or more where there are as many.
+
+    All rows of rarer values are taken.  The values must be few enough to collect; the choice depends on the key alone.
+    """
+    counts = {r[by]: r["count"] for r in df.groupBy(by).count().collect()}
+    share, steps = max(least, rows // max(1, len(counts))), 1 << 40
+    cut = [F.lit(x) for value, n in counts.items() if n > share for x in (value, steps * share // n)]
+    if cut:
+        limit = F.coalesce(F.create_map(*cut)[F.col(by)], F.lit(steps))
+        df = df.where(F.pmod(F.xxhash64(key, F.lit(7)), F.lit(steps)) < limit)
+    return df.repartition(PARTS)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> DataFrame:
     """``(key, text, label)`` of about ``rows`` labelled documents; only labels are sampled, so no other text moves.
 

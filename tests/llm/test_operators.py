@@ -194,6 +194,15 @@ def test_learned_operators_on_held_out_rows(spark):
     assert all((r.s >= 0.5) == (r.doc_id % 4 != 0) for r in scores if r.doc_id < 900)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, words(i, 20, "abcde" if i % 2 else "vwxyz"), "p" if i % 2 else "q") for i in range(3000)]
+    rows += [(i, words(i, 20, "klmno"), "r") for i in range(3000, 3003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, rows=60)
+    rare = docs.where("lang = 'r'").select(model.predict(F.col("text")).alias("f")).collect()
+    assert model.languages == ["p", "q", "r"] and all(r.f.lang == "r" for r in rare)
+
+
 def test_chains_of_copies_just_around_the_threshold(spark):
     """Many copies, each with edits of its own, so that most pairs lie below the threshold and some just above."""
     r, text = random.Random(5), words(7, 120).split()
