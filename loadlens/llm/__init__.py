@@ -14,6 +14,9 @@ applies them to a folder of tables (``documents``, ``pages``, ``benchmark``,
 * ``packing``    - token sequences of fixed capacity with little padding.
 * ``maintext``   - main text of web pages.
 * ``quality``    - text quality scores from document statistics.
+* ``sharding``   - balanced shards from a consistent-hash ring with bounded loads.
+* ``alignment``  - corresponding tokens of two tokenizers.
+* ``importance`` - documents drawn by their likeness to a target corpus.
 
-``textcodes``, ``ridge``, ``graph`` and ``store`` are shared by them.
+``textcodes``, ``ridge``, ``graph``, ``ranks`` and ``store`` are shared by them.
 """

@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm import (decontaminate, language, lines, maintext, neardup, packing, quality, search, store, toxicity,
-                          warc)
+from loadlens.llm import (alignment, decontaminate, importance, language, lines, maintext, neardup, packing, quality,
+                          search, sharding, store, toxicity, warc)
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +95,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", maintext.extract(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to 24 shards of equally many rows; copies of a text share a shard while it has room."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("content"))
+    return sharding.assign(docs, 24, group="content", key="doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its links are in the corpus."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)]
+    aligned = alignment.align(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return alignment.rate(aligned.withColumn("groups_sha256", digest).drop("groups"), files[1])
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by how much its words resemble the benchmark, and a draw of a tenth by these weights."""
+    return importance.draw(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), words=1)
