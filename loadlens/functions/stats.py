@@ -65,6 +65,12 @@ def pearson_columns(n, sxy, sxx, syy):
     return r, F.when(r.isNotNull(), p)
 
 
+def normal_two_sided_p(z) -> Column:
+    """Two-sided p-value of a standard normal ``z``."""
+    z = _d(z)
+    return upper_gamma_q(F.lit(0.5), z * z / 2.0)
+
+
 def col_long(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("long")
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens import settings
 from loadlens.functions.columns import weekday_index
-from loadlens.functions.stats import pearson_columns, required_n, t_two_sided_p, chi2_upper_p
+from loadlens.functions.stats import chi2_upper_p, normal_two_sided_p, pearson_columns, required_n, t_two_sided_p
 from loadlens.operators.staging import counted_activities, stage_activities
 
 
@@ -172,6 +173,40 @@ def rain_active_rate(daily: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"), F.avg(F.col("active").cast("double")).alias("active_rate"))
 
 
+# Research questions answered over all athletes, with what one athlete's correlation loses in degrees of freedom.
+QUESTIONS = {"form_efficiency": 3, "form_speed": 4, "active_temp_max": 3, "active_temp_min": 3, "active_rain": 3}
+
+
+def athlete_correlations(form: DataFrame, daily: DataFrame) -> DataFrame:
+    """``(question, athlete_id, n, r)``: each athlete's own answer to each of the research questions."""
+    rain = _rain(daily).select("athlete_id", F.col("rain_day").cast("int").alias("rain"), F.col("active").cast("int").alias("active"))
+    name = F.when(F.col("temperature") == "location_temp_max_c", "active_temp_max").otherwise("active_temp_min")
+    parts = [form_vs_efficiency(form).select(F.lit("form_efficiency").alias("question"), "athlete_id", "n", "r"),
+             form_vs_speed_partial(form).select(F.lit("form_speed").alias("question"), "athlete_id", "n", F.col("r_partial").alias("r")),
+             activity_vs_temperature(daily).select(name.alias("question"), "athlete_id", "n", "r"),
+             pearson_test(rain, "rain", "active").select(F.lit("active_rain").alias("question"), "athlete_id", "n", "r")]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def pooled_findings(correlations: DataFrame) -> DataFrame:
+    """One answer per research question from all athletes' correlations, combined as a fixed-effect meta-analysis.
+
+    Fisher's z of each correlation is weighted by the inverse of its variance, ``n - 3``, and one less where a variable was
+    controlled for.  Athletes with too few rows or a perfect correlation say nothing about the spread and are left out.
+    Every question has a row; without athletes its result is NULL.
+    """
+    lost = F.create_map(*[F.lit(x) for pair in QUESTIONS.items() for x in pair])
+    r, w = F.col("r"), F.col("w")
+    used = correlations.withColumn("w", F.col("n") - lost[F.col("question")]).where((w >= 1) & (F.abs(r) <= 0.999999))
+    sums = used.groupBy("question").agg(
+        F.count("*").alias("athletes"), F.count_if(r < -0.000001).alias("negative"),
+        F.sum(w * F.atanh(r)).alias("wz"), F.sum("w").alias("w"))
+    every = correlations.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, QUESTIONS))).alias("question"))
+    return every.join(sums, "question", "left").select(
+        "question", F.coalesce("athletes", F.lit(0)).alias("athletes"), F.coalesce("negative", F.lit(0)).alias("negative"),
+        F.tanh(F.col("wz") / w).alias("pooled_r"), normal_two_sided_p(F.col("wz") / F.sqrt(w)).alias("p"))
+
+
 def indoor_only_days(daily: DataFrame) -> DataFrame:
     """Active days with no outdoor-type activity."""
     return daily.where(F.col("is_active_day") & F.col("outdoor_activity_count").isNull()).select(

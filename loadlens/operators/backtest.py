@@ -8,6 +8,8 @@ athlete over daily rows, which hold at most one row per calendar day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +51,8 @@ def _trailing(c: Column, n: int = 7) -> Column:
     return F.when(F.count(c).over(f) == n, F.avg(c).over(f))
 
 
-def load_baseline_predictions(daily: DataFrame, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
-    """Four naive forecasts of each day's training load from earlier days only."""
+def load_baseline_predictions(daily: DataFrame, holdout_days: int = settings.HOLDOUT_DAYS, keep: Sequence[str] = ()) -> DataFrame:
+    """Four naive forecasts of each day's training load from earlier days only, beside the columns to ``keep``."""
     w = _by_day()
     d = with_holdout(daily, holdout_days)
     return d.select(
@@ -58,7 +60,7 @@ def load_baseline_predictions(daily: DataFrame, holdout_days: int = settings.HOL
         F.lit(0.0).alias("pred_zero"),
         F.lag("daily_training_load").over(w).alias("pred_persistence"),
         _trailing(F.col("daily_training_load")).alias("pred_trailing7"),
-        F.lag("atl").over(w).alias("pred_atl_lag1"))
+        F.lag("atl").over(w).alias("pred_atl_lag1"), *keep)
 
 
 def load_backtest_mae(preds: DataFrame) -> DataFrame:

@@ -18,11 +18,13 @@ Keywords shared by many jobs:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadlens import settings
-from loadlens.operators import analysis, backtest, body, export, marts, quality, series, staging, upsert
+from loadlens.operators import analysis, backtest, body, export, forecast, marts, quality, series, staging, upsert
 from loadlens.sources import payloads as payload_parsing
 from loadlens.sources.sinks import VersionedTable, read_published, write_table
 from loadlens.sources.tables import Tables
@@ -33,12 +35,23 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def _publish(spark, df: DataFrame, name: str, write: bool) -> DataFrame:
+def _origin(base: str, as_of: dt.date, oldest: dt.date) -> str:
+    """Name of what a published table was built from, so that reports never read one of other inputs."""
+    return hashlib.sha256(f"{base.rstrip('/')} {as_of} {oldest}".encode()).hexdigest()[:16]
+
+
+def _published(spark: SparkSession, name: str, build, base: str, as_of: dt.date, oldest: dt.date) -> DataFrame:
+    """The table as last published from these inputs; built and published first if it never was."""
+    stored = VersionedTable(spark, f"{settings.warehouse_root(spark)}/{name}").read(_origin(base, as_of, oldest))
+    return build(spark, base, as_of, oldest) if stored is None else stored
+
+
+def _publish(spark, df: DataFrame, name: str, write: bool, origin: str | None = None) -> DataFrame:
     if not write:
         return df
     if name in quality.MART_KEYS:  # files hold their rows in key order, so readers of one athlete or month skip most
         df = df.sortWithinPartitions(*quality.MART_KEYS[name])
-    return write_table(spark, df, name)
+    return write_table(spark, df, name, origin=origin)
 
 
 def _start(spark: SparkSession, base: str, name: str, carry_on: bool) -> DataFrame:
@@ -86,7 +99,7 @@ def load_series(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
                 oldest: dt.date = settings.OLDEST, write: bool = True) -> DataFrame:
     """Daily load, CTL, ATL, TSB per athlete; published as a fully rebuilt table."""
     df = series.load_series(_t(spark, base).activity_landed, as_of, oldest)
-    return _publish(spark, df, "load_series", write)
+    return _publish(spark, df, "load_series", write, _origin(base, as_of, oldest))
 
 
 def load_series_by_zone(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
@@ -107,7 +120,7 @@ def build_daily(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
 def daily_mart(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
                oldest: dt.date = settings.OLDEST, write: bool = True) -> DataFrame:
     """One wide row per athlete and day; published as a fully rebuilt table."""
-    return _publish(spark, build_daily(spark, base, as_of, oldest), "daily_mart", write)
+    return _publish(spark, build_daily(spark, base, as_of, oldest), "daily_mart", write, _origin(base, as_of, oldest))
 
 
 def weekly_mart(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
@@ -315,6 +328,18 @@ def form_vs_speed_partial(spark: SparkSession, base: str, **build) -> DataFrame:
     return analysis.form_vs_speed_partial(_form(spark, base, **build))
 
 
+def pooled_findings(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
+                    oldest: dt.date = settings.OLDEST) -> DataFrame:
+    """All athletes' correlations combined into one answer per research question.
+
+    Reads the load series and the daily mart as published for the same inputs, and builds them only if they never were.
+    """
+    days = _published(spark, "load_series", load_series, base, as_of, oldest)
+    form = analysis.activity_form(_t(spark, base).activity_landed, days)
+    return analysis.pooled_findings(analysis.athlete_correlations(
+        form, _published(spark, "daily_mart", daily_mart, base, as_of, oldest)))
+
+
 def required_sample_size(spark: SparkSession, base: str, **build) -> DataFrame:
     """Sample size needed to detect each athlete's TSB-efficiency correlation."""
     return analysis.required_sample_size(analysis.form_vs_efficiency(_form(spark, base, **build)))
@@ -475,6 +500,39 @@ def activity_backtest_scores(spark: SparkSession, base: str, holdout_days: int =
     return backtest.activity_backtest_scores(backtest.activity_baseline_predictions(daily_rows(spark, base, **build), holdout_days))
 
 
+# --- forecasts -------------------------------------------------------------------
+
+MODEL = "load_forecast_model"
+
+
+def forecast_training_load(spark: SparkSession, base: str, holdout_days: int = settings.HOLDOUT_DAYS, **build) -> DataFrame:
+    """Training load of every test day as forecast by a model learned from all athletes' earlier days.
+
+    The model is saved for ``upcoming_training_load``, and its errors are published beside those of the naive forecasts as
+    ``load_forecast_errors``.
+    """
+    days = forecast.labelled_days(daily_rows(spark, base, **build), holdout_days).checkpoint()
+    model = forecast.fit(days)
+    forecasts = forecast.predict(model, days)
+    if model is not None:
+        table, version = VersionedTable(spark, f"{settings.warehouse_root(spark)}/{MODEL}"), settings.run_id()
+        model.save(f"{table.root}/v={version}")
+        table.publish(version)
+        write_table(spark, forecast.errors(forecasts), "load_forecast_errors")
+    return forecasts.where("in_test").select("athlete_id", "calendar_date", "actual", "predicted")
+
+
+def upcoming_training_load(spark: SparkSession, base: str, as_of: dt.date = settings.AS_OF,
+                           oldest: dt.date = settings.OLDEST) -> DataFrame:
+    """Every athlete's load forecast for the day after ``as_of``, by the model saved last."""
+    path = VersionedTable(spark, f"{settings.warehouse_root(spark)}/{MODEL}").current_path()
+    if path is None:
+        raise LookupError("no forecast model is saved; run forecast_training_load first")
+    day = as_of + dt.timedelta(days=1)
+    days = forecast.with_features(build_daily(spark, base, day, oldest)).where(F.col("calendar_date") == F.lit(day))
+    return forecast.predict(forecast.PipelineModel.load(path), days).select("athlete_id", "calendar_date", "predicted")
+
+
 # --- export ----------------------------------------------------------------------
 
 def _export_sets(m: dict[str, DataFrame]) -> dict[str, DataFrame]:

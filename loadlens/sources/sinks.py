@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loadlens import settings
 
 
-def _fs(spark: SparkSession, path: str):
+def open_folder(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path on it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -22,12 +23,12 @@ def _fs(spark: SparkSession, path: str):
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    fs, p = _fs(spark, path)
+    fs, p = open_folder(spark, path)
     fs.create(p, False).close()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = open_folder(spark, path)
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
@@ -45,16 +46,18 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def current_version(self) -> str | None:
-        names = sorted(n for n in list_names(self.spark, f"{self.root}/_published") if not n.startswith("."))
+    def current_version(self, origin: str | None = None) -> str | None:
+        """The latest published version, or the latest of those published with this ``origin``."""
+        folder = f"_origins/{origin}" if origin else "_published"
+        names = sorted(n for n in list_names(self.spark, f"{self.root}/{folder}") if not n.startswith("."))
         return names[-1] if names else None
 
-    def current_path(self) -> str | None:
-        v = self.current_version()
+    def current_path(self, origin: str | None = None) -> str | None:
+        v = self.current_version(origin)
         return f"{self.root}/v={v}" if v else None
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
+    def read(self, origin: str | None = None) -> DataFrame | None:
+        path = self.current_path(origin)
         return self.spark.read.parquet(path) if path else None
 
     def write(self, df: DataFrame, version: str, partition_by=None) -> str:
@@ -66,8 +69,11 @@ class VersionedTable:
         writer.parquet(path)
         return path
 
-    def publish(self, version: str) -> None:
+    def publish(self, version: str, origin: str | None = None) -> None:
+        """Let readers see a version; ``origin`` is a short name of the inputs and settings that it was built from."""
         touch(self.spark, f"{self.root}/_published/{version}")
+        if origin:
+            touch(self.spark, f"{self.root}/_origins/{origin}/{version}")
 
 
 def read_published(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
@@ -80,7 +86,7 @@ def read_published(spark: SparkSession, name: str, root: str | None = None) -> D
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None,
-                version: str | None = None, check=None) -> DataFrame:
+                version: str | None = None, check=None, origin: str | None = None) -> DataFrame:
     """Fully rebuild table ``name`` as a new version, optionally check it, publish it and read it back.
 
     ``check`` receives the written DataFrame and raises to stop publication.
@@ -93,5 +99,5 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, root: str | None
     written = spark.read.parquet(path)
     if check is not None:
         check(written)
-    table.publish(version)
+    table.publish(version, origin)
     return written
