@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm import store
 
-PARTS_HELD = 250_000  # distinct parts of texts that a task remembers, about 150 MB
+PARTS_HELD = 500_000  # distinct parts of texts that a task remembers, about 300 MB
 TEXTS = 250  # aligned between two looks at that number
 PAIRS_HELD = 2_000_000  # counts of pairs in a task's memory, about 40 MB
 
@@ -49,11 +49,13 @@ def shared_ends(a: list[int], b: list[int]) -> list[int]:
             for at in range(middle, high):
                 place = bisect_left(b, a[at], b_low, b_high)
                 if place < b_high and b[place] == a[at]:
-                    search(low, middle, b_low, place)
+                    if low < middle:
+                        search(low, middle, b_low, place)
                     found.append(at)
-                    search(at + 1, high, place + 1, b_high)
-                    return
-            high = middle
+                    low, b_low = at + 1, place + 1
+                    break
+            else:
+                high = middle
 
     search(0, len(a), 0, len(b))
     return found
@@ -85,6 +87,7 @@ class _Tokenizers:
             self.a_bytes[i] = bytes(map(byte.get, token)) if all(c in byte for c in token) else token.encode()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
+        self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
         self.a_size, self.b_size = (np.array([len(x) for x in y]) for y in (self.a_bytes, self.b_bytes))
 
 
@@ -133,10 +136,13 @@ class PartTable:
 
         cut = np.array(shared_ends(a_end.tolist(), b_end.tolist()), int)
         b_cut = np.searchsorted(b_end, a_end[cut])
-        names = [list(map(str, x.tolist())) for x in (a_ids, b_ids)]
+        names = [list(map(of.names.__getitem__, x.tolist())) for x in (a_ids, b_ids)]
         group, i, j = [], 0, 0
         for x, y in zip((cut + 1).tolist(), (b_cut + 1).tolist()):
-            group.append(f"{','.join(names[0][i:x])}|{','.join(names[1][j:y])}")
+            if x - i == y - j == 1:
+                group.append(f"{names[0][i]}|{names[1][j]}")
+            else:
+                group.append(f"{','.join(names[0][i:x])}|{','.join(names[1][j:y])}")
             i, j = x, y
         last = np.searchsorted(a_end[cut], end, "right")
         first = np.append(0, last[:-1])
