@@ -142,7 +142,7 @@ def draw(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "t
                     rows.append((len(payloads), len(bucket), int(gain[bucket].sum())))
             yield pd.DataFrame(rows, columns=["n_words", "n_features", "weight"], dtype=np.int64)
 
-    weighed = texts.select("key", weigh("text").alias("found")).select("key", "found.*")
+    weighed = store.save(texts.select("key", weigh("text").alias("found")).select("key", "found.*"), "weights")
     chance = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("key").cast("string"), F.lit("")))
                                        .cast("binary"), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((chance + 0.5) / 4294967296)))

@@ -15,7 +15,8 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
 
     Rows are dealt to tasks by ranges of ``order`` and sorted there; how many rows stand before each range then
     follows from the ranges' sizes.  ``order`` should tell most rows apart, or equal ones end up in one task.  The
-    numbers are written with the rows, so a repeated task cannot change them.
+    numbers are written with the rows, so a repeated task cannot change them.  ``rows`` is read twice, first for a sample that
+    tells the ranges, and should therefore be a written table.
     """
     sorted_ = store.save(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("_at", F.monotonically_increasing_id()), "sorted")
