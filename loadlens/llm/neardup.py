@@ -17,9 +17,8 @@ reaches a threshold; a group is what links connect.
    costs about as many comparisons as it has members.
 5. Copies of one text that each differ in their own way can lie just below the
    threshold in great numbers.  What tells them apart is their rare shingles, so
-   the second comparison takes two kinds of pairs only: those whose frequent
-   shingles alone could reach the threshold, and those that share rare ones.
-   No other pair can be linked.
+   the second comparison takes only pairs that share one of these.  No other
+   pair can be linked.
 """
 
 from __future__ import annotations
@@ -30,15 +29,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.llm import graph, store, textcodes
 
 STEP = 32  # signature values compared between two looks at the posterior
-ROWS = 6  # signature values per band
-CHUNK = 1 << 16  # shingles hashed at a time
-RARE = 10  # a shingle of at most so many of the classes compared again is rare
+ROWS = 8  # signature values per band
+CHUNK = 128  # shingles hashed at a time, so that all their hashes fit a CPU's cache
 
 
 def bands_for(threshold: float, miss: float) -> int:
@@ -67,14 +65,13 @@ def least_matches(threshold: float, miss: float, size: int) -> tuple[int, ...]:
 
 
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
-    """Smallest value of each of ``size`` hash functions over a set."""
-    factor = textcodes.seeds(size, 5000)
-    low = np.full(size, np.uint64(0xFFFFFFFFFFFFFFFF))
-    for at in range(0, len(shingles), CHUNK):
-        part = shingles[at:at + CHUNK]
-        for i in range(size):
-            low[i] = min(low[i], (part * factor[i]).min())
-    return low
+    """Smallest value of each of ``size`` hash functions over a set; 32 bits are enough and much faster than 64."""
+    factor = (textcodes.seeds(size, 5000) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    low = np.full(size, 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(values), CHUNK):
+        np.minimum(low, (values[at:at + CHUNK, None] * factor).min(0), out=low)
+    return low.astype(np.uint64)
 
 
 def _features(size: int, words: int, sketch: bool):
@@ -145,38 +142,31 @@ def _shingle_sets(words: int):
 
 
 def _across_groups(mixed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of different groups that may reach the threshold, judged by which shingles are rare.
+    """Pairs ``(a, b)`` of different groups that share one of their rarest shingles early enough to reach the threshold.
 
-    ``mixed`` holds ``(id, bucket, component, top)``, ``top`` being the bucket's largest group; ``texts`` their texts.
-    Two sets share at most the smaller number of frequent shingles plus the rare ones that both hold.
+    ``mixed`` holds ``(id, component)``, ``texts`` the texts of these ids.  Every set is ordered from its rarest shingle to its most
+    frequent one.  Two sets of ``n`` and ``m`` shingles are linked only if they share at least ``o = percent / (100 + percent) * (n + m)``,
+    and then the first one that they share has at least ``o - 1`` others behind it in both.
     """
-    def reaches(shared: Column, total: Column) -> Column:
-        return shared * (100 + percent) >= total * percent
-
-    sets = store.save(texts.select("id", _shingle_sets(words)("text").alias("s")).select(
-        "id", F.size("s").alias("n"), F.explode("s").alias("shingle")), "shingles")
-    few = sets.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
-    rare = store.save(sets.join(few, "shingle"), "rare-shingles")
-    own = rare.groupBy("id").agg(F.count("*").alias("rare"))
-    traits = store.save(
-        sets.select("id", "n").distinct().join(own, "id", "left")
-        .select("id", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("frequent"))
-        .join(mixed.select("id", "component").distinct(), "id"), "traits")
-
-    def side(df: DataFrame, name: str, *keys: str) -> DataFrame:
-        return df.select(*keys, *[F.col(c).alias(f"{c}_{name}") for c in ("id", "n", "frequent", "component")])
-
-    common, total = F.least("frequent_x", "frequent_y"), F.col("n_x") + F.col("n_y")
-    members = mixed.drop("component").join(traits, "id")
-    alike = side(members.where("component <> top"), "x", "bucket").join(side(members, "y", "bucket", "top"), "bucket").where(
-        F.expr("component_x <> component_y and (component_y = top or id_x < id_y)") & reaches(common, total))
-    held = rare.where("holders > 1").select("id", "shingle").join(traits, "id")
-    sharing = side(held, "x", "shingle").join(side(held, "y", "shingle"), "shingle").where(
-        "id_x < id_y and component_x <> component_y").groupBy(
-        "id_x", "id_y", common.alias("common"), total.alias("total")).agg(F.count("*").alias("both"))
-    sharing = sharing.where(reaches(F.col("common") + F.col("both"), F.col("total")))
-    return alike.select("id_x", "id_y").unionByName(sharing.select("id_x", "id_y")).select(
-        F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b"))
+    sets = texts.select("id", _shingle_sets(words)("text").alias("s")).select(
+        "id", F.size("s").alias("n"), F.explode("s").alias("shingle"))
+    shared = sets.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    held = sets.join(shared, "shingle")
+    by_rarity = Window.partitionBy("id").orderBy("holders", "shingle")
+    own = F.col("n") - F.count("*").over(Window.partitionBy("id"))  # shingles that no other text has come first
+    placed = held.select("id", "n", "shingle", (own + F.row_number().over(by_rarity)).alias("place"))
+    early = placed.where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100) + 1)
+    early = store.save(early.join(mixed, "id"), "rare-shingles")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "n", "place", "component")])
+
+    smaller = early.where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / (100 + percent)) + 1)
+    least = f"{percent} * (n_x + n_y)"
+    pairs = side(smaller, "x").join(side(early, "y"), "shingle").where(
+        f"component_x <> component_y and (n_x < n_y or n_x = n_y and id_x < id_y) and 100 * n_x >= {percent} * n_y "
+        f"and {100 + percent} * (1 + least(n_x - place_x, n_y - place_y)) >= {least}")
+    return pairs.select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
@@ -222,12 +212,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     grouped = store.save(
         held.select("id", "bucket").join(found.withColumnRenamed("node", "id"), "id", "left")
         .select("id", "bucket", F.coalesce("component", "id").alias("component")), "grouped-buckets")
-    # In buckets with several groups, everything outside the largest group meets all members of other groups.
-    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("groups"))
-    mixed = grouped.join(largest.where("groups > 1").select("bucket", F.col("top.component").alias("top")), "bucket")
-    mixed = store.save(mixed, "mixed-buckets")
-    again = base.join(mixed.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    several = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = store.save(grouped.join(several, "bucket", "left_semi").select("id", "component").distinct(), "mixed")
+    again = base.join(mixed, "id", "left_semi").dropDuplicates(["id"])
     more = verified(_across_groups(mixed, again, words, percent))
     if not more.isEmpty():
         found = graph.components(links.unionByName(more))
