@@ -36,6 +36,7 @@ from loadlens.llm import graph, store, textcodes
 
 STEP = 32  # signature values compared between two looks at the posterior
 ROWS = 8  # signature values per band
+SLOTS = 1 << 23  # bits of a bitmap of ids
 CHUNK = 128  # shingles hashed at a time, so that all their hashes fit a CPU's cache
 
 
@@ -141,6 +142,18 @@ def _shingle_sets(words: int):
     return sets
 
 
+def _perhaps(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not among ``ids``, so that few others are shuffled to a join.
+
+    The ids are hashed to a bitmap of ``SLOTS`` bits, whose words are few enough to broadcast however many ids there are.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    word, bit = F.shiftright(slot, 6), F.expr(f"shiftleft(1L, int(pmod(xxhash64(id), {SLOTS}) % 64))")
+    bits = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(bits), "_word").where(
+        F.col("_bits").bitwiseAND(F.col("_bit")) != 0).drop("_word", "_bit", "_bits")
+
+
 def _across_groups(mixed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different groups that share one of their rarest shingles early enough to reach the threshold.
 
@@ -169,6 +182,10 @@ def _across_groups(mixed: DataFrame, texts: DataFrame, words: int, percent: int)
     return pairs.select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b"))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
                     miss: float = 1e-6) -> DataFrame:
     """``(key, n_shingles, component_id)`` of every document.
@@ -187,21 +204,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     member = store.save(sets.where("n > 0").select("id", "same").join(classes, "same").select("id", "rep"), "classes")
     reps = member.where("id = rep").select("id").distinct()
     whole = sets.join(reps, "id", "left_semi")
-    buckets = whole.select("id", F.explode("bands").alias("bucket")).distinct()
+    buckets = whole.select("id", F.explode("bands").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
     held = store.save(buckets.join(crowded.select("bucket", "first"), "bucket"), "buckets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that reach the threshold."""
-        light = whole.select("id", "n", "signature")
+        pairs = store.save(pairs.distinct(), "pairs")
+        light = _perhaps(sets.select("id", "n", "signature"), _ends(pairs))
         a = light.withColumnsRenamed({"id": "a", "n": "na", "signature": "sa"})
         b = light.withColumnsRenamed({"id": "b", "n": "nb", "signature": "sb"})
         likely = store.save(
-            pairs.distinct().join(a, "a").join(b, "b")
+            pairs.join(a, "a").join(b, "b")
             .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-            .where(_plausible(threshold, miss, size)("sa", "sb")).select("a", "b"), "likely-pairs")
-        ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = store.save(base.join(ends, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+            .where(_plausible(threshold, miss, size)("sa", "sb")).select("a", "b").distinct(), "likely-pairs")
+        ends = _ends(likely)
+        texts = store.save(_perhaps(base, ends).join(ends, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
         return store.save(
             likely.join(texts.withColumnsRenamed({"id": "a", "text": "ta"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "tb"}), "b")
@@ -214,7 +232,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         .select("id", "bucket", F.coalesce("component", "id").alias("component")), "grouped-buckets")
     several = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     mixed = store.save(grouped.join(several, "bucket", "left_semi").select("id", "component").distinct(), "mixed")
-    again = base.join(mixed, "id", "left_semi").dropDuplicates(["id"])
+    again = _perhaps(base, mixed).join(mixed, "id", "left_semi").dropDuplicates(["id"])
     more = verified(_across_groups(mixed, again, words, percent))
     if not more.isEmpty():
         found = graph.components(links.unionByName(more))
