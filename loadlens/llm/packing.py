@@ -15,14 +15,19 @@ import os
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALLEST_CUT = 64  # tokens; shorter tails are not cut further
-CACHED_WORDS = 1_500_000  # up to about 300 MB a task
+CACHED_WORDS = 700_000  # up to about 140 MB in every Python worker, which keeps them for its next task
+TOGETHER = 2000  # words tokenised as one text
+MARK = "\x01"
+TEXTS = 200  # whose new words are tokenised together
 ROWS = 2000  # pieces per batch that a task returns
 
 _tokenizers: dict = {}
@@ -40,24 +45,54 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a word
+        for token, i in self.tokenizer.get_vocab().items():
+            self.last[i] = token.endswith("</w>")
+        self.mark = np.zeros_like(self.last)
+        (mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark[mark] = True
+
+    def learn(self, texts: list[str]) -> None:
+        """Tokenise the words that are new in some texts."""
+        words = set().union(*map(_words, texts))
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            self.known[""] = b""
+            new = words - {""}
+        plain = [w for w in new if w.isalpha() and w.isascii()]
+        parts = {w: _parts(w) for w in new.difference(plain)}
+        unknown = set(chain.from_iterable(parts.values())).difference(self.known, plain)
+        plain += [p for p in unknown if p.isalpha() and p.isascii()]
+        # Letters alone are one word to the tokenizer too, so its word ends tell them apart; others get a mark behind them.
+        self._tokenise(plain, " ", self.last)
+        rest = unknown.difference(plain)
+        marked = [p for p in rest if MARK not in p and "<|" not in p]
+        self._tokenise(marked, f" {MARK} ", self.mark)
+        for p in rest.difference(marked):
+            self.known[p] = array("I", self.tokenizer.encode(p, add_special_tokens=False).ids).tobytes()
+        for w, own in parts.items():
+            if len(own) > 1 or own[0] != w:
+                self.known[w] = b"".join(map(self.known.__getitem__, own))
+
+    def _tokenise(self, words: list[str], between: str, last: np.ndarray) -> None:
+        """Add words, many in one text; tokens that are ``last`` end them."""
+        skip = 4 * len(between.split())  # bytes of the mark
+        for at in range(0, len(words), TOGETHER):
+            own = words[at:at + TOGETHER]
+            ids = self.tokenizer.encode_batch_fast([between.join([*own, ""])], add_special_tokens=False)[0].ids
+            ids = np.array(ids, np.uint32)
+            end = 4 * np.flatnonzero(last[ids]) + 4
+            data, start = ids.tobytes(), np.append(0, end[:-1])
+            self.known.update(zip(own, map(data.__getitem__, map(slice, start.tolist(), (end - skip).tolist()))))
 
     def ids(self, text: str) -> bytes:
-        """Ids of a whole text, without special tokens around it."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = set(words).difference(known)
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                known[""] = b""
-                new = set(words) - {""}
-            parts = {w: _parts(w) for w in new}
-            unknown = [p for p in {p for own in parts.values() for p in own} if p not in known]
-            for p, e in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-                known[p] = array("I", e.ids).tobytes()
-            for w, own in parts.items():
-                known[w] = known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]]
-        return b"".join(map(known.__getitem__, words))
+        """Ids of a whole text whose words are known, without special tokens around it."""
+        return b"".join(map(self.known.__getitem__, _words(text)))
+
+
+def _words(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
 
 
 def _parts(word: str) -> tuple[str, ...]:
@@ -155,12 +190,16 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
 
         def placed() -> Iterator[tuple]:
             for batch in batches:
-                for own, whole in zip(batch.column(0), batch.column(1)):
-                    ids = words.ids(whole.as_py() or "") + end
-                    start, total = 0, len(ids) // 4
-                    for n in cut(total, capacity):
-                        yield from packer.add((n, own.as_py(), start, ids[4 * start:4 * (start + n)], total))
-                        start += n
+                for at in range(0, len(batch), TEXTS):
+                    keys, texts = (c.to_pylist() for c in batch.slice(at, TEXTS).columns)
+                    texts = [t or "" for t in texts]
+                    words.learn(texts)
+                    for own, text in zip(keys, texts):
+                        ids = words.ids(text) + end
+                        start, total = 0, len(ids) // 4
+                        for n in cut(total, capacity):
+                            yield from packer.add((n, own, start, ids[4 * start:4 * (start + n)], total))
+                            start += n
             yield from packer.rest()
 
         names = ["length", key, "start", "ids", "doc_tokens", "sequence_id", "offset"]
