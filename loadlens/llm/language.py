@@ -101,7 +101,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     """Learn the languages of ``labelled`` from about ``rows`` of its rows, shared equally so that rare languages count.
 
     Rows with a NULL label or a text without letters teach nothing.  ``landmarks`` texts stand for
-    each language; medium-sized ones are preferred, which keeps the model small.
+    each language; medium-sized ones are preferred, which keeps the model small.  Without any usable row the model
+    knows no language and finds every text ``und``.
     """
     sample = ridge.sample_of_each(
         labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
@@ -112,7 +113,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
         chosen = (sample.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= landmarks)
                   .orderBy("lang", "nth").select("lang", "text").collect())
         if not chosen:
-            raise ValueError("no labelled rows to learn languages from")
+            return LanguageModel([], np.empty(0, int), np.zeros((0, 1), np.float32))
         languages = sorted({r.lang for r in chosen})
         table = _Presence()
         seen = np.zeros(SLOTS, bool)

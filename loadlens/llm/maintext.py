@@ -3,8 +3,9 @@
 The page streams through the standard library's HTML parser, which gives lines of text:
 the page's blocks.  Each line's ratio of text to tags is smoothed with a Gaussian window,
 and a threshold from clustering the smoothed ratios splits dense lines from sparse ones.
-Articles are taken whole. On pages without one, the dense lines tell where the content is: everything below the
-element that holds them and their neighbours is taken, short paragraphs and headings too, except lists of links.
+The dense lines tell where the content is. If most of their text lies in articles, these are taken whole. Otherwise
+everything below the element that holds the dense lines and their neighbours is taken, short paragraphs and headings
+too, except lists of links.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are told by their elements, roles and
 class names and left out. A class name does not count on an article, nor on an element with most of the text of a page
 that has no article elsewhere.
@@ -29,6 +30,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 REGIONS = frozenset("article main section div td body".split())
 NO_TEXT = frozenset("head script style noscript template title svg math iframe object canvas audio video textarea select "
                     "option datalist".split())
+IN_HEAD = frozenset("title meta link style script base noscript template bgsound basefont".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog button".split())
 ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu menubar".split())
 # Class names and ids of parts which are not the article: one of these words, or several joined.
@@ -56,6 +58,12 @@ class _Lines(HTMLParser):
         self.linked = False
         self.text: list[str] = []
         self.tags, self.count = 0, 0
+        self.ending = False  # the whole page has been fed
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end runs to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 and self.ending else end
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -65,6 +73,8 @@ class _Lines(HTMLParser):
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self._close("head")  # its end tag may be left out
         if tag == "br":
             self.text.append(" ")
         if tag in BLOCKS:
@@ -160,11 +170,17 @@ def main_text(html: str | None) -> str:
         html = html[:last]  # the page was cut off inside a tag
     parser = _Lines()
     parser.feed(html)
+    parser.ending = True
     parser.close()
     parser._end_line()
     lines = parser.unmarked()
-    if parser.articles & {region for region, *_ in lines}:
-        return "\n\n".join(text for region, text, _ in lines if region in parser.articles)
+    if not lines:
+        return ""
+    articles = [region in parser.articles for region, *_ in lines]
+    upper = dense(np.array([len(text) / max(1, tags) for _, text, tags in lines]))
+    size = np.array([len(text) for _, text, _ in lines]) * upper
+    if 2 * size[articles].sum() >= size.sum():
+        return "\n\n".join(text for (_, text, _), inside in zip(lines, articles) if inside)
     lines = [x for x in lines if x[0] in parser.plain or parser.links[x[0]] < MENU]
     if not lines:
         return ""

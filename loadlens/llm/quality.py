@@ -112,10 +112,14 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "qu
         rows: int = 16000, penalty: float = 1e-4) -> QualityModel:
     """Learn from at most about ``rows`` labelled documents; ``labels`` has 1 for good texts and 0 for others.
 
-    NULL labels teach nothing, and a NULL text counts as an empty one.
+    NULL labels teach nothing, and a NULL text counts as an empty one.  Without any label every text scores 0.5.
     """
     sample = ridge.labelled_sample(docs, labels, key, text, label, rows).withColumn("y", F.col("label").cast("double")).persist()
     try:
+        if sample.isEmpty():
+            statistics_, even = KINDS + 9, (np.array([0.0, 1.0]), np.array([0.5, 0.5]))
+            return QualityModel(np.zeros(statistics_), np.ones(statistics_), np.zeros(FEATURES + statistics_ + 1), even)
+
         def moments(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             x = np.array([statistics(t) for t in batch.text])
             return np.column_stack((x, np.ones(len(x)))), np.ones((len(x), 1))

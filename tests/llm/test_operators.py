@@ -5,10 +5,13 @@ from __future__ import annotations
 import collections
 import hashlib
 import math
+import os
 import random
+from array import array
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loadlens.llm import decontaminate, language, lines, maintext, neardup, packing, quality, search, store, toxicity, warc
 
@@ -142,6 +145,45 @@ def test_main_text_of_pages_whose_layout_has_marked_names():
     assert maintext.main_text(f"{article}<div id=comments><article>{words(1, 50)}</article></div>") == "The text."
 
 
+def test_main_text_of_pages_with_left_out_tags():
+    text = words(1, 30)
+    assert maintext.main_text(f"<html><head><title>t</title><script>x</script><p>{text}</p>") == text
+    assert maintext.main_text(f"<head><meta a=b><body><article>{text}</article>") == text
+    assert maintext.main_text(f"<p>{text}</p><!-- oops <p>rest</p> <b>") == text
+
+
+def test_dense_lines_tell_if_articles_are_the_content():
+    teasers = "".join(f"<article><a href=/{i}>Read {i}</a></article>" for i in range(4))
+    body = "".join(f"<p>{words(i, 60)}</p>" for i in range(5))
+    assert maintext.main_text(f"<body><div>{body}</div><div>{teasers}</div>").startswith(words(0, 60))
+
+
+def test_packed_texts_have_the_ids_of_whole_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [None, "", " ", "It's a TEST's ,x.", "ABC déjà <|endoftext|> x!", "12ab cd3\t\n\x00|", "don't. won't,", "ſ K İ", "日本 語。",
+             words(1, 3000), words(2, 50) + "\u2003" + words(3, 50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found, ends = collections.defaultdict(bytes), collections.Counter()
+    for r in packing.pack(docs, path).orderBy("doc_id", "start").collect():
+        assert r.start * 4 == len(found[r.doc_id]) and len(r.ids) == 4 * r.length
+        found[r.doc_id] += bytes(r.ids)
+        ends[r.sequence_id] += r.length
+    tokenizer = Tokenizer.from_file(path)
+    for i, text in enumerate(texts):
+        assert found[i] == array("I", [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]).tobytes()
+    assert max(ends.values()) <= 2048
+    assert packing.pack(docs.limit(0), path).count() == 0
+
+
+def test_learned_operators_take_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        found = table.select(language.fit(table).predict(F.col("text")).alias("f")).collect()
+        assert {(r.f.lang, r.f.score) for r in found} <= {("und", 0)}
+        labels = table.selectExpr("doc_id", "int(null) as quality")
+        assert {r.s for r in table.select(quality.fit(table, labels).score(F.col("text")).alias("s")).collect()} <= {0.5}
+
+
 def test_misspelled_terms_match_and_quotes_are_told():
     matcher = toxicity.Matcher(toxicity.build_automaton(["fool", "stupid", "brain*"]))
     kinds = [k for k, _ in matcher.matches("a stupid stupd stuupid st0pid fools brainless stud")]
