@@ -183,7 +183,7 @@ def _across_groups(mixed: DataFrame, texts: DataFrame, words: int, percent: int)
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct()).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
