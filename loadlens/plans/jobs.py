@@ -540,31 +540,54 @@ def _export_sets(m: dict[str, DataFrame]) -> dict[str, DataFrame]:
             "yearly": m["yearly_mart"], "activities": m["activity_diary"]}
 
 
+def _write_dashboards(spark: SparkSession, m: dict[str, DataFrame]) -> tuple[str, DataFrame]:
+    """Write the dashboard files of marts that pass their key tests; gives the run's folder and the datasets written."""
+    if not quality.mart_key_tests(m).isEmpty():
+        raise ValueError("key tests failed; dashboards not published")
+    folder = f"{settings.warehouse_root(spark)}/dashboards/{settings.run_id()}"
+    return folder, export.write_dashboard_files(_export_sets(m), f"{folder}/files")
+
+
 def export_dashboard_json(spark: SparkSession, base: str, write: bool = True, as_of: dt.date = settings.AS_OF,
                           oldest: dt.date = settings.OLDEST) -> DataFrame:
     """Per athlete and dataset, the mart rows as an ordered JSON array; files written only when key tests pass."""
     m = all_marts(spark, base, as_of, oldest)
-    exported = export.export_dashboard_json(_export_sets(m))
     if write:
-        if not quality.mart_key_tests(m).isEmpty():
-            raise ValueError("key tests failed; dashboards not published")
-        written = write_table(spark, exported, "dashboard_json")
-        export.write_dashboard_files(written, f"{settings.warehouse_root(spark)}/dashboards/{settings.run_id()}")
-        return written
-    return exported
+        _write_dashboards(spark, m)
+    return export.export_dashboard_json(_export_sets(m))
+
+
+def _marts_after_fetches(spark: SparkSession, base: str, now: dt.datetime, as_of: dt.date, oldest: dt.date) -> dict[str, DataFrame]:
+    """Every mart as it is once the fetched payloads are applied."""
+    t = _t(spark, base)
+    # Both joins of an upsert read the reduced batch, and several marts the merged tables, so these are written once.
+    records = payload_parsing.parse_activity_payloads(t.activity_payloads, oldest, as_of)
+    acts = upsert.apply_activity_batch(t.activity_landed, upsert.reduce_activity_records(records).checkpoint(), now).checkpoint()
+    days = payload_parsing.explode_weather_payloads(t.weather_payloads)
+    weather = upsert.apply_weather_batch(t.weather_landed, upsert.reduce_weather_days(days).checkpoint(), now).checkpoint()
+    return marts_from(acts, weather, t.athletes, t.body_log, t.targets, as_of, oldest)
 
 
 def changed_exports(spark: SparkSession, base: str, now: dt.datetime = settings.NOW, as_of: dt.date = settings.AS_OF,
                     oldest: dt.date = settings.OLDEST) -> DataFrame:
     """Athlete datasets that change when the fetched payloads are applied."""
-    t = _t(spark, base)
-    # Several marts read the merged tables, so these are written once.
-    acts = upsert.ingest_activities(t.activity_landed, t.activity_payloads, now, oldest, as_of).checkpoint()
-    weather = upsert.ingest_weather(t.weather_landed, t.weather_payloads, now).checkpoint()
-    after = marts_from(acts, weather, t.athletes, t.body_log, t.targets, as_of, oldest)
+    after = _marts_after_fetches(spark, base, now, as_of, oldest)
     return export.changed_exports(_export_sets(all_marts(spark, base, as_of, oldest)), _export_sets(after))
 
 
+def export_manifest(spark: SparkSession, base: str, now: dt.datetime = settings.NOW, as_of: dt.date = settings.AS_OF,
+                    oldest: dt.date = settings.OLDEST) -> DataFrame:
+    """Apply the fetched payloads, write the dashboards, and list them with their sizes and whether they changed.
+
+    The list is written beside the files and after all of them, so consumers that find one can fetch what it names.
+    """
+    after = _marts_after_fetches(spark, base, now, as_of, oldest)
+    folder, files = _write_dashboards(spark, after)
+    changes = export.changed_exports(_export_sets(all_marts(spark, base, as_of, oldest)), _export_sets(after))
+    export.manifest(files, changes, now).write.parquet(f"{folder}/manifest")
+    return spark.read.parquet(f"{folder}/manifest")
+
+
 def marts_from(activities: DataFrame, weather: DataFrame, athletes: DataFrame, body_log: DataFrame,
                targets: DataFrame, as_of: dt.date = settings.AS_OF, oldest: dt.date = settings.OLDEST):
     """Plans of every mart from given tables.

@@ -71,10 +71,9 @@ def full_refresh(spark: SparkSession, base: str, now: dt.datetime = settings.NOW
     tests = publish(quality.mart_key_tests(built), "mart_key_tests")
     passed = tests.limit(1).count() == 0
     if passed:
-        exported = publish(export.export_dashboard_json({
+        export.write_dashboard_files({
             "daily": daily, "weekly": built["weekly_mart"], "monthly": built["monthly_mart"],
-            "yearly": built["yearly_mart"], "activities": built["activity_diary"]}), "dashboard_json")
-        export.write_dashboard_files(exported, f"{root}/dashboards/{run}")
+            "yearly": built["yearly_mart"], "activities": built["activity_diary"]}, f"{root}/dashboards/{run}/files")
 
     summary = None
     for name, df in {"activity_landed": acts, "weather_landed": weather, "body_log": body_log, **built}.items():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from loadlens import schemas
 
@@ -35,3 +36,12 @@ def targets(spark, rows=None):
         ("exercise_minutes", "week", 75, 150), ("exercise_minutes", "month", 300, 600),
     ]
     return spark.createDataFrame(rows, schemas.TARGETS)
+
+
+def dashboards(run) -> dict[tuple[str, str], list[dict]]:
+    """The dashboard arrays that a run wrote, by athlete and dataset."""
+    found = {}
+    for folder in (Path(run) / "files").glob("athlete_id=*/dataset=*"):
+        text = "".join(f.read_text() for f in sorted(folder.glob("part-*")))
+        found[folder.parent.name.partition("=")[2], folder.name.partition("=")[2]] = json.loads(text)
+    return found

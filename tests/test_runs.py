@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import activities, activity, frame, targets
+from helpers import activities, activity, dashboards, frame, targets
 from loadlens import schemas, settings
 from loadlens.plans import jobs, refresh
 from loadlens.sources.sinks import read_published
@@ -63,7 +63,7 @@ def test_refresh_publishes_every_table_and_carries_on(spark, tmp_path, warehouse
         "monthly_mart": 1, "yearly_mart": 1, "activity_diary": 2}
     assert all(r.key_tests_passed and r.exported for r in rows.values())
     assert read_published(spark, "body_entry_rejects", root).count() == 1
-    shown = {r.dataset: json.loads(r.json) for r in read_published(spark, "dashboard_json", root).collect()}
+    shown = {dataset: rows for (_, dataset), rows in dashboards(next((tmp_path / "refresh" / "dashboards").iterdir())).items()}
     assert [d["calendar_date"][:10] for d in shown["daily"]] == [f"2026-01-0{i}" for i in range(1, 6)]
     assert [a["activity_id"] for a in shown["activities"]] == ["i1", "i0"]
     refresh.full_refresh(spark, second, as_of=as_of, root=root, carry_on=True)
@@ -92,3 +92,14 @@ def test_moved_dates_change_reports(spark, tmp_path):
     january = dt.date(2026, 1, 1), dt.date(2026, 1, 31)
     assert jobs.segment_means(spark, base, pre=january).where("segment = 'pre'").count() == len(settings.SEGMENT_METRICS)
     assert jobs.activities_in_range(spark, base, "a", dt.date(2026, 1, 1)).count() == 1
+
+
+def test_manifest_lists_every_file_and_what_changed(spark, tmp_path, warehouse):
+    base = write_tables(spark, tmp_path / "t", "i1")
+    b = activities(spark, [activity("i9", "b", dt.datetime(2026, 1, 2, 8), 10.0)])
+    b.write.mode("append").parquet(f"{base}/activity_landed.parquet")  # an athlete of whom nothing was fetched
+    rows = jobs.export_manifest(spark, base, as_of=dt.date(2026, 1, 5)).collect()
+    run = next((tmp_path / "warehouse" / "dashboards").iterdir())
+    assert {(r.athlete_id, r.dataset): r.row_count for r in rows} == {k: len(v) for k, v in dashboards(run).items()}
+    assert len(rows) == 10 and all(r.changed == (r.athlete_id == "a") for r in rows)
+    assert spark.read.parquet(f"{run}/manifest").count() == 10
