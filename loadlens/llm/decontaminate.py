@@ -17,14 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm import textcodes
+from loadlens.llm import store, textcodes
 
 Q = 10
 BITS = 20
-BLOCK_CHARS = 4_000_000  # benchmark characters per pass over the documents
+BLOCK_CHARS = 4_000_000  # benchmark characters that a task holds at a time
 
 
 def edit_budget(length: int, rate: float) -> int:
@@ -133,32 +135,42 @@ class PassageIndex:
         return [(self.ids[i], *v) for i, v in sorted(found.items())]
 
 
+def read_block(folder: str, block: int, rate: float) -> PassageIndex:
+    """Index of one block of the items written below ``folder``; an empty one if no item fell into it."""
+    fs, path = store.filesystem(f"{folder}/block={block}")
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+        return PassageIndex([], rate)
+    rows = pq.read_table(path, filesystem=fs, partitioning=None).to_pylist()
+    return PassageIndex(sorted(((r["id"], r["text"]) for r in rows), key=str), rate)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                   item_key: str = "item_id", item_text: str = "text", rate: float = 0.08) -> DataFrame:
     """One row per document and benchmark item it contains: both keys, ``edits``, and the ``start`` and ``end`` of the
     passage in the document's text.
 
-    An item counts as contained when at most ``rate`` of its characters have to be edited.  NULL and empty
-    texts contain nothing, and items of fewer than ten letters, digits and spaces are never found.  The
-    benchmark is held by every task in blocks of at most ``BLOCK_CHARS`` characters (or one item); a larger one takes
-    one pass over the documents per block.  Repeated items are reported once each.
+    An item counts as contained when at most ``rate`` of its characters have to be edited (see ``edit_budget`` for items of
+    fewer than 40).  NULL and empty texts contain nothing, and items of fewer than ten letters, digits and spaces are never
+    found.  The benchmark is written to the shared folder in blocks of about ``BLOCK_CHARS`` characters (or one item).  Tasks
+    read it from there and hold one block at a time, so documents are read once however large it is.  Repeated items are
+    reported once each.
     """
     items = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(total * 1.5 / BLOCK_CHARS)) if total > BLOCK_CHARS else 1
+    blocks = max(1, math.ceil(total / BLOCK_CHARS))
+    folder = store.new_folder(docs.sparkSession, "passages")
+    items.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition("block").write.partitionBy(
+        "block").parquet(folder)
     key_type, item_type = docs.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType.simpleString()
-    out = None
-    for b in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == b) if blocks > 1 else items
-        rows = sorted(((r.id, r.text) for r in part.collect()), key=str)
-
-        def search(batches: Iterator[pd.DataFrame], rows=rows) -> Iterator[pd.DataFrame]:
-            index = PassageIndex(rows, rate)
-            for batch in batches:
-                hits = [(k, *hit) for k, t in zip(batch.key, batch.text) if t for hit in index.search(t)]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = read_block(folder, 0, rate) if blocks == 1 else None
+        for batch in batches:
+            for b in range(blocks):
+                block = index or read_block(folder, b, rate)
+                hits = [(k, *hit) for k, t in zip(batch.key, batch.text) if t for hit in block.search(t)]
                 yield pd.DataFrame(hits, columns=["key", "item", "edits", "start", "end"])
 
-        found = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("text is not null").mapInPandas(
-            search, f"key {key_type}, item {item_type}, edits int, start int, end int")
-        out = found if out is None else out.unionByName(found)
-    return out.withColumnsRenamed({"key": key, "item": item_key})
+    found = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("text is not null").mapInPandas(
+        search, f"key {key_type}, item {item_type}, edits int, start int, end int")
+    return found.withColumnsRenamed({"key": key, "item": item_key})

@@ -1,7 +1,7 @@
 """Deterministic WARC archives: written shard by shard in key order, and read back.
 
 The same rows always give the same files, byte for byte, however Spark spreads the
-work: shards are ranges of keys cut by a histogram of payload bytes, records are sorted
+work: shards are ranges of keys, cut by the payload bytes between sampled keys; records are sorted
 by key inside a shard, and every header and digest is made anew from the payload.  A task
 writes under a temporary name of its own and renames a finished file, so a repeated or
 speculative task replaces a file by an equal one.  The manifest, a Parquet table written
@@ -13,17 +13,19 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm import store
 
-CELLS = 4096  # of the key histogram
+CELLS = 32  # of the key histogram per shard
 SHARDS = 128  # at least, so that small archives are written in parallel too
 SHARD_BYTES = 1 << 30  # payload per shard
 FILE_BYTES = 256 << 20  # compressed size at which a new file begins
@@ -95,32 +97,36 @@ class _ShardWriter:
 
 def _sharded(rows: DataFrame, payloads: DataFrame) -> DataFrame:
     """``rows`` dealt out by ``shard``: ranges of keys that hold about equal payload bytes."""
-    low, high, total = payloads.agg(F.min("key"), F.max("key"), F.sum(F.length("payload"))).first()
-    if low is None:
+    total = payloads.agg(F.sum(F.length("payload"))).first()[0]
+    if total is None:
         return rows.withColumn("shard", F.lit(0)).repartition(1)
-    width = (high - low) // CELLS + 1
-    cell = F.floor((F.col("key").cast("decimal(20,0)") - F.lit(low)) / F.lit(width)).cast("int")
-    cells = sorted(payloads.groupBy(cell.alias("cell")).agg(F.sum(F.length("payload") + 500).alias("bytes")).collect())
-    weight = np.array([c.bytes for c in cells], float)
     shards = max(SHARDS, -(-total // SHARD_BYTES))
+    # The keys with the smallest hashes are an even sample, and the same one however the rows are spread.
+    sample = payloads.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(CELLS * shards)
+    borders = sorted({float(r.key) for r in sample.collect()})
+    cells = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="at", outputCol="cell")
+    sizes = payloads.select(F.col("key").cast("double").alias("at"), F.length("payload").alias("size"))
+    cell = sorted(cells.transform(sizes).groupBy("cell").agg(F.sum(F.col("size") + 500).alias("bytes")).collect())
+    weight = np.array([c.bytes for c in cell], float)
     shard = ((np.cumsum(weight) - weight / 2) * shards / weight.sum()).astype(int)
-    table = rows.sparkSession.createDataFrame([(c.cell, int(s)) for c, s in zip(cells, shard)], "cell int, shard int")
-    joined = rows.withColumn("cell", cell).join(F.broadcast(table), "cell")  # the table has at most CELLS rows
-    return joined.drop("cell").repartition(int(shards), "shard")
+    table = rows.sparkSession.createDataFrame([(c.cell, int(s)) for c, s in zip(cell, shard)], "cell double, shard int")
+    joined = cells.transform(rows.withColumn("at", F.col("key").cast("double"))).join(F.broadcast(table), "cell")
+    return joined.drop("at", "cell").repartition(int(shards), "shard")  # the table has a few rows per gigabyte
 
 
 def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
           date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write a WARC record per row below ``folder``, which must be new, and return the manifest.
 
-    The payload is the text in UTF-8 (or the bytes of a binary column); NULL is an empty one.  Keys are whole numbers.
+    The payload is the text in UTF-8 (or the bytes of a binary column); NULL is an empty one.  Keys are whole numbers;
+    rows without one are left out, as records are named by it.
     Among records with equal payloads of at least ``REVISIT_BYTES`` that with the largest key is a response and
     the others are revisits of it.  A NULL or empty URL is replaced by the record's own id, and white space in URLs is
     dropped.  Rows that repeat are written again.
     """
     spark = pages.sparkSession
     rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).cast("string").alias("url"),
-                        F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
+                        F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")).where("key is not null")
     large = rows.where(F.length("payload") >= REVISIT_BYTES).select("key", F.sha1("payload").alias("sha1"))
     kept = large.groupBy("sha1").agg(F.max("key").alias("kept"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(kept, "sha1").where("key < kept").select("key", "kept", "sha1").distinct()

@@ -87,6 +87,28 @@ def test_edited_passages_are_found_in_place(spark):
     assert docs.first().text[hit.start:hit.end] == edited
 
 
+def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    items = {i: words(200 + i, 30) for i in range(12)}
+    docs = spark.createDataFrame([(i, words(i, 40) + " " + items[i] + " " + items[(i + 5) % 12]) for i in items],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    whole = sorted(decontaminate.find_passages(docs, benchmark).collect())
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 500)
+    assert sorted(decontaminate.find_passages(docs, benchmark).collect()) == whole
+    assert {(r.doc_id, r.item_id) for r in whole} == {(i, j) for i in items for j in (i, (i + 5) % 12)}
+    assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
+    assert decontaminate.find_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_far_key_leaves_the_shards_even(spark):
+    pages = spark.range(5000).selectExpr("id AS page_id", "'u' AS url", "repeat('x', 100) AS html").union(
+        spark.createDataFrame([(2**62, "far", "x"), (None, "no key", "x")], "page_id long, url string, html string"))
+    files = warc.write(pages, store.new_folder(spark, "archive-test")).orderBy("first_key").collect()
+    assert sum(f.records for f in files) == 5001 and max(f.records for f in files) < 200
+    assert all(a.last_key < b.first_key for a, b in zip(files, files[1:]))
+    assert warc.write(pages.limit(0), store.new_folder(spark, "archive-test")).count() == 0
+
+
 def test_archive_round_trip_is_deterministic(spark):
     big = "é" * 600
     rows = [(5, "http://a/", big), (-3, None, big), (9, "http://b/", "x"), (2**62, "http://c/", "x"), (7, "u", None), (8, "u", big)]
