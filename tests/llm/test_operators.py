@@ -76,6 +76,19 @@ def test_search_equals_scoring_every_document(docs, setting):
         assert found[q] == pytest.approx(sorted((s for s in scores if s), reverse=True)[:5])
 
 
+def test_thresholds_from_samples_lose_no_result(spark, monkeypatch):
+    rows = [(i, words(i % 150, 30 + i % 7) + " " + words(1000 + i % 11, 20)) for i in range(400)]  # copies tie, ids break ties
+    rows += [(i, "same text in very many rows") for i in range(400, 600)] + [(600, None), (601, ""), (7, "a repeated key")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    asked = docs.where("doc_id % 3 = 0")
+    whole = sorted(search.top_k(docs, asked, k=4).collect())
+    monkeypatch.setattr(search, "SMALLEST", 20)
+    assert sorted(search.top_k(docs, asked, k=4).collect()) == whole
+    ties = [r.doc_id for r in whole if r.query_id == 402]
+    assert ties == [400, 401, 402, 403]
+    assert search.top_k(docs.limit(0), asked).count() == search.top_k(docs, asked.limit(0)).count() == 0
+
+
 def test_edited_passages_are_found_in_place(spark):
     item, other = words(100, 40), words(101, 40)
     edited = item[:50].upper() + "zz" + item[52:90] + item[92:]
