@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens import settings
@@ -28,6 +28,9 @@ DAILY_COLUMNS = [
     "exercise_minutes_target_min", "exercise_minutes_target_max", "exercise_minutes_target_status",
 ]
 
+WEATHER = ["location_temp_max_c", "location_temp_min_c", "precipitation_mm", "wind_speed_max_kmh"]
+RESIDENTS = 1000  # athletes served by one copy of a location's weather
+
 PERIOD_BODY = [
     "active_days", "active_day_rate", "total_distance_km", "active_days_missing_distance",
     "total_calories", "total_moving_time_hours", "avg_heartrate_weighted", "avg_ctl", "avg_atl",
@@ -51,13 +54,13 @@ def _band_columns(bands, metric: str, prefix: str):
     return F.lit(lo).cast("int").alias(f"{prefix}_min"), F.lit(hi).cast("int").alias(f"{prefix}_max")
 
 
-def attach_weather(frame: DataFrame, weather: DataFrame) -> DataFrame:
+def attach_weather(frame: DataFrame, weather: DataFrame, athletes: DataFrame,
+                   broadcast_days: int = settings.BROADCAST_WEATHER_DAYS) -> DataFrame:
     """Left-join each athlete-day to its home location's weather of that date.
 
-    Weather is keyed by (location, date), so the join spreads by date even when
-    one location is home to many athletes.  Spark broadcasts the weather side
-    when its size is under the broadcast threshold and shuffles both sides
-    otherwise.
+    The wide athlete-days stay where the series windows left them, partitioned by athlete.  Up to ``broadcast_days``
+    rows of weather are broadcast.  More are gathered into one calendar per location, which is shuffled to the athletes
+    who live there; each of their days then looks up its own place in the calendar.
     """
     w = weather.select(
         "location_id",
@@ -67,11 +70,43 @@ def attach_weather(frame: DataFrame, weather: DataFrame) -> DataFrame:
         "precipitation_mm",
         "wind_speed_max_kmh",
     )
-    return frame.join(w, ["location_id", "calendar_date"], "left")
+    if weather.count() <= broadcast_days:
+        return frame.join(F.broadcast(w), ["location_id", "calendar_date"], "left")
+    calendars = _calendars_by_athlete(w, athletes)
+    calendar = F.try_element_at("calendars", F.col("location_id"))
+    day = F.get(calendar.days, F.datediff("calendar_date", calendar.first))
+    return (frame.join(calendars, "athlete_id", "left").select(*frame.columns, F.explode_outer(day).alias("_weather"))
+            .select("*", *[F.col(f"_weather.{c}").alias(c) for c in WEATHER]).drop("_weather"))
+
+
+def _calendars_by_athlete(weather: DataFrame, athletes: DataFrame) -> DataFrame:
+    """``(athlete_id, calendars)``: by home location, its first date and the measures of every day from then on.
+
+    A day has one element for each of its rows of weather, and is NULL without any.  A calendar grows with the years that
+    it covers only.  It is copied once per ``RESIDENTS`` athletes of its location, so that no task serves a large city alone.
+    """
+    homes = athletes.select("athlete_id", "location_id").dropna().distinct()
+    copies = homes.groupBy("location_id").agg(F.ceil(F.count("*") / RESIDENTS).alias("copies"))
+    by_date = Window.partitionBy("location_id").orderBy("calendar_date")
+    missing = F.coalesce(F.datediff(F.lead("calendar_date").over(by_date), "calendar_date") - 1, F.lit(0))
+    days = (weather.where("location_id is not null and calendar_date is not null")
+            .groupBy("location_id", "calendar_date").agg(F.collect_list(F.struct(*WEATHER)).alias("rows"))
+            .withColumn("missing", missing)
+            .withColumn("span", F.concat(F.array("rows"), F.array_repeat(F.lit(None), F.col("missing"))))
+            .groupBy("location_id").agg(F.min("calendar_date").alias("first"),
+                                        F.array_sort(F.collect_list(F.struct("calendar_date", "span"))).alias("spans")))
+    calendar = F.struct("first", F.flatten(F.col("spans.span")).alias("days"))
+    copied = days.join(copies, "location_id").select(
+        "location_id", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"), calendar.alias("calendar"))
+    served = homes.join(copies, "location_id").select(
+        "athlete_id", "location_id", (F.pmod(F.xxhash64("athlete_id"), "copies") + 1).alias("copy"))
+    return served.join(copied, ["location_id", "copy"]).groupBy("athlete_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("location_id", "calendar"))).alias("calendars"))
 
 
 def daily_mart(activities: DataFrame, weather: DataFrame, athletes: DataFrame, body_log: DataFrame,
-               targets: DataFrame, as_of: dt.date = settings.AS_OF, oldest: dt.date = settings.OLDEST) -> DataFrame:
+               targets: DataFrame, as_of: dt.date = settings.AS_OF, oldest: dt.date = settings.OLDEST,
+               broadcast_days: int = settings.BROADCAST_WEATHER_DAYS) -> DataFrame:
     """One wide row per athlete and day: load series, totals, home weather, filled body metrics, day targets.
 
     Refuses to build when a day band is missing or repeated.
@@ -79,7 +114,7 @@ def daily_mart(activities: DataFrame, weather: DataFrame, athletes: DataFrame, b
     bands = target_bands(targets, "day")
     counted = counted_activities(stage_activities(activities), oldest)
     frame = daily_frame(counted, as_of, athletes=athletes, body_log=body_log)
-    daily = attach_weather(frame, weather)
+    daily = attach_weather(frame, weather, athletes, broadcast_days)
     cal_lo, cal_hi = bands["exercise_calories"]
     min_lo, min_hi = bands["exercise_minutes"]
     return daily.select(

@@ -36,6 +36,9 @@ CONFOUND_METRICS = ("moving_time_min", "intensity", "training_load")
 STUDY_METRICS = SEGMENT_METRICS + ("intensity", "training_load", "moving_time_min")
 COVERAGE_METRICS = ("efficiency_factor", "decoupling", "weighted_avg_watts", "avg_watts", "avg_heartrate")
 
+# Rows of weather (one per location and day) that are broadcast, about 10 MB; more are shuffled.
+BROADCAST_WEATHER_DAYS = 200_000
+
 HOLDOUT_DAYS = 90
 MIN_GAP_DAYS = 14
 

@@ -29,7 +29,7 @@ def dec(v):
     return None if v is None else Decimal(str(v))
 
 
-def build(spark, acts, body=(), weather=(), homes=(("a", 1),), tg=None, as_of_day=6):
+def build(spark, acts, body=(), weather=(), homes=(("a", 1),), tg=None, as_of_day=6, **options):
     ath = spark.createDataFrame([(a, loc, None, None) for a, loc in homes], schemas.ATHLETES)
     w = frame(spark, [dict(location_id=1, weather_date=D0 + dt.timedelta(days=d), temp_max_c=tx, temp_min_c=tn,
                            precipitation_mm=p, raw_json="{}", pulled_at=dt.datetime(2026, 1, 1))
@@ -37,7 +37,7 @@ def build(spark, acts, body=(), weather=(), homes=(("a", 1),), tg=None, as_of_da
     b = frame(spark, [dict(athlete_id="a", log_date=D0 + dt.timedelta(days=d), weight_kg=dec(wkg), body_fat_pct=dec(fat),
                            logged_at=dt.datetime(2026, 1, 1)) for d, wkg, fat in body], schemas.BODY_LOG)
     return marts.daily_mart(activities(spark, acts), w, ath, b, tg or targets(spark),
-                            as_of=D0 + dt.timedelta(days=as_of_day))
+                            as_of=D0 + dt.timedelta(days=as_of_day), **options)
 
 
 def rows(df, key="calendar_date"):
@@ -106,6 +106,16 @@ def test_weather_joins_home_location(spark):
     assert out[1]["location_temp_max_c"] is None
 
 
+def test_weather_too_large_to_broadcast_gives_the_same_mart(spark, monkeypatch):
+    monkeypatch.setattr(marts, "RESIDENTS", 1)
+    acts = [act("i1", 0), act("i2", 1, athlete="b"), act("i3", 2, athlete="c"), act("i4", 0, athlete="d")]
+    weather = [(-3, 1.0, 0.0, 0.5), (1, 12.5, 3.0, 1.2), (4, 9.0, None, 0.0), (4, 8.0, 1.0, 0.1), (9, 5.0, 5.0, 5.0)]  # gaps, a repeated day
+    homes = [("a", 1), ("b", 1), ("c", None), ("d", 1), ("d", 2), ("d", 1)]
+    small, large = (build(spark, acts, weather=weather, homes=homes, broadcast_days=n) for n in (100, 0))
+    assert small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
+    assert sorted(r.location_temp_max_c for r in large.where("athlete_id = 'a' and location_temp_max_c > 0").collect()) == [8, 9, 12.5]
+
+
 def test_missing_or_repeated_band_refuses(spark):
     rows_ = [("exercise_calories", "day", 1, 2), ("exercise_minutes", "week", 1, 2)]
     with pytest.raises(TargetError):
