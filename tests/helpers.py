@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 from pathlib import Path
 
@@ -42,6 +43,6 @@ def dashboards(run) -> dict[tuple[str, str], list[dict]]:
     """The dashboard arrays that a run wrote, by athlete and dataset."""
     found = {}
     for folder in (Path(run) / "files").glob("athlete_id=*/dataset=*"):
-        text = "".join(f.read_text() for f in sorted(folder.glob("part-*")))
+        text = "".join(gzip.decompress(f.read_bytes()).decode() for f in sorted(folder.glob("part-*")))
         found[folder.parent.name.partition("=")[2], folder.name.partition("=")[2]] = json.loads(text)
     return found
