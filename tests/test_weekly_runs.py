@@ -24,6 +24,24 @@ def test_a_small_batch_rewrites_only_its_buckets(spark):
     assert table.read("1").where("v = 'old'").count() == 1000
 
 
+def test_many_small_batches_write_only_what_they_change(spark, tmp_path):
+    """Each version is the table after its merge, though none but the last rewrites the rows that no batch has."""
+    table = BucketedTable(spark, str(tmp_path), ["id"], buckets=4)
+    table.create(spark.range(1000).selectExpr("id", "'0' AS v"), "0")
+    want = {i: "0" for i in range(1000)}
+    versions, written = {"0": dict(want)}, {}
+    for run, ids in enumerate([range(0, 40), range(20, 60), range(990, 1040), range(0, 600), range(5, 10)], 1):
+        batch = spark.createDataFrame([(i, str(run)) for i in ids], "id long, v string")
+        table.merge(batch, lambda old, new: old.join(new, "id", "left_anti").unionByName(new), str(run))
+        want |= {i: str(run) for i in ids}
+        versions[str(run)] = dict(want)
+        written[run] = spark.read.parquet(f"{tmp_path}/data/{run}").count()
+    for version, rows in versions.items():
+        got = [(r.id, r.v) for r in table.read(version).collect()]
+        assert len(got) == len(rows) and dict(got) == rows
+    assert [written[run] for run in (1, 2, 3)] == [40, 60, 110] and written[5] == 1040
+
+
 @pytest.fixture(scope="module")
 def base(data_dir):
     return os.path.join(data_dir, "sf0.001")
