@@ -20,7 +20,7 @@ from loadlens import settings
 from loadlens.operators import series, upsert
 from loadlens.sources import payloads as parsing
 from loadlens.sources.buckets import BucketedTable
-from loadlens.sources.sinks import VersionedTable, list_names
+from loadlens.sources.sinks import VersionedTable, keep, list_names
 from loadlens.sources.tables import Tables
 
 FIRST = "0000-start"  # version of the landed table before any run
@@ -61,13 +61,13 @@ class Chain:
             return
         fetches = self.fetches.where(week_start("fetched_at") == F.lit(week))
         if self.source == "activities":
-            classified = parsing.classify_activity_payloads(fetches).checkpoint()  # bodies are parsed once
+            classified = keep(parsing.classify_activity_payloads(fetches), "classified")  # bodies are parsed once
             rejects = parsing.rejects_of(classified)
             batch, apply = upsert.reduce_activity_records(parsing.records_of(classified)), upsert.apply_activity_batch
         else:
             rejects = parsing.quarantine_weather_payloads(fetches)
             batch, apply = upsert.reduce_weather_days(parsing.explode_weather_payloads(fetches)), upsert.apply_weather_batch
-        batch = batch.checkpoint()
+        batch = keep(batch, f"{self.source}_batch")
         attempt = f"{version}-{settings.run_id()}"
         quarantine = VersionedTable(self.spark, f"{self.root}/{self.source}_rejects")
         quarantine.write(rejects, attempt)
