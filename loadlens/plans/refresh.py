@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loadlens import settings
 from loadlens.operators import body, export, marts, quality, series, staging, upsert
 from loadlens.sources import payloads as parsing
-from loadlens.sources.sinks import VersionedTable, write_table
+from loadlens.sources.sinks import VersionedTable, keep, write_table
 from loadlens.sources.tables import Tables
 
 
@@ -44,11 +44,11 @@ def full_refresh(spark: SparkSession, base: str, now: dt.datetime = settings.NOW
     def publish(df, name, keys=None):
         return write_table(spark, df, name, root=root, version=run, check=quality.refuse_bad_keys(keys) if keys else None)
 
-    # Payload bodies are parsed once; rejects and records are filters of the checkpointed classification.
-    classified = parsing.classify_activity_payloads(t.activity_payloads).checkpoint()
+    # Payload bodies are parsed once; rejects and records are filters of the kept classification.
+    classified = keep(parsing.classify_activity_payloads(t.activity_payloads), "classified")
     publish(parsing.rejects_of(classified), "activity_rejects")
-    acts = publish(upsert.upsert_activities(landed("activity_landed"), parsing.records_of(classified, oldest, as_of), now),
-                   "activity_landed", ["activity_id"])
+    batch = keep(upsert.reduce_activity_records(parsing.records_of(classified, oldest, as_of)), "activity_batch")
+    acts = publish(upsert.apply_activity_batch(landed("activity_landed"), batch, now), "activity_landed", ["activity_id"])
     publish(parsing.quarantine_weather_payloads(t.weather_payloads), "weather_rejects")
     weather = publish(upsert.ingest_weather(landed("weather_landed"), t.weather_payloads, now), "weather_landed",
                       ["location_id", "weather_date"])
