@@ -153,3 +153,12 @@ def test_load_series_matches_step_loop_on_tables(spark, data_dir, folder):
             assert (g.atl is None) == (atl is None) and (atl is None or abs(g.atl - atl) < 1e-9)
             expected += 1
     assert expected == len(got)
+
+
+def test_tasks_follow_the_days_and_not_the_few_events(spark):
+    """One activity years ago fills a long calendar, so its athlete weighs more than one who started yesterday."""
+    as_of = dt.date(2027, 1, 6)
+    old, new = (spark.range(100).selectExpr("cast(id AS string) AS athlete_id", f"date'{day}' AS activity_date")
+                for day in ("2017-01-09", "2027-01-06"))  # 3,650 days and one
+    assert series.spread_athletes(old, old, as_of, 36_500).rdd.getNumPartitions() == 10
+    assert series.spread_athletes(new, new, as_of, 36_500) is new
