@@ -161,4 +161,6 @@ def test_tasks_follow_the_days_and_not_the_few_events(spark):
     old, new = (spark.range(100).selectExpr("cast(id AS string) AS athlete_id", f"date'{day}' AS activity_date")
                 for day in ("2017-01-09", "2027-01-06"))  # 3,650 days and one
     assert series.spread_athletes(old, old, as_of, 36_500).rdd.getNumPartitions() == 10
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))  # fewer would be dealt anew by the next join
+    assert series.spread_athletes(old, old, as_of, 200_000).rdd.getNumPartitions() == usual
     assert series.spread_athletes(new, new, as_of, 36_500) is new
