@@ -12,6 +12,8 @@ other tasks, so every task packs its own documents and nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -30,6 +32,9 @@ MARK = "\x01"
 TEXTS = 200  # whose new words are tokenised together
 ROWS = 2000  # pieces per batch that a task returns
 
+LETTERS = re.compile("[A-Za-zß-öø-ÿ]+")
+JOINING = re.compile("[Σ\u0300-\u036f]")  # a letter's small form, or the one it makes with an accent, depends on these
+
 _tokenizers: dict = {}
 
 
@@ -37,14 +42,14 @@ class WordCache:
     """Token ids of texts from a tokenizer that ignores case and never joins characters across blanks.
 
     Words repeat far more often than texts, so each is tokenised once and kept as bytes of
-    little-endian 32-bit ids.
+    little-endian 32-bit ids.  When the cache is full, words that were not used since it was half full go.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a word
         for token, i in self.tokenizer.get_vocab().items():
             self.last[i] = token.endswith("</w>")
@@ -52,19 +57,23 @@ class WordCache:
         (mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.mark[mark] = True
 
-    def learn(self, texts: list[str]) -> None:
-        """Tokenise the words that are new in some texts."""
-        words = set().union(*map(_words, texts))
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, without special tokens around them."""
+        split = [_words(t) for t in texts]
+        self._learn(set().union(*split))
+        return [b"".join(map(self.known.__getitem__, own)) for own in split]
+
+    def _learn(self, words: set[str]) -> None:
+        """Tokenise the words that are new."""
         new = words.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            self.known[""] = b""
-            new = words - {""}
-        plain = [w for w in new if w.isalpha() and w.isascii()]
-        parts = {w: _parts(w) for w in new.difference(plain)}
-        unknown = set(chain.from_iterable(parts.values())).difference(self.known, plain)
-        plain += [p for p in unknown if p.isalpha() and p.isascii()]
+        if len(self.known) + len(new) > CACHED_WORDS // 2:
+            self.known, self.older, new = {}, self.known, words
+        new = self._unknown(new)
+        parts = {w: _parts(w) for w in new if not LETTERS.fullmatch(w)}
+        unknown = self._unknown(set(chain.from_iterable(parts.values())).difference(self.known))
+        unknown.update(new.difference(parts))
         # Letters alone are one word to the tokenizer too, so its word ends tell them apart; others get a mark behind them.
+        plain = list(filter(LETTERS.fullmatch, unknown))
         self._tokenise(plain, " ", self.last)
         rest = unknown.difference(plain)
         marked = [p for p in rest if MARK not in p and "<|" not in p]
@@ -72,8 +81,14 @@ class WordCache:
         for p in rest.difference(marked):
             self.known[p] = array("I", self.tokenizer.encode(p, add_special_tokens=False).ids).tobytes()
         for w, own in parts.items():
-            if len(own) > 1 or own[0] != w:
-                self.known[w] = b"".join(map(self.known.__getitem__, own))
+            if len(own) > 1:
+                self.known[w] = self.known[own[0]] + self.known[own[1]]
+
+    def _unknown(self, words: set[str]) -> set[str]:
+        """The words that were not used lately either; the others are known again."""
+        again = {w: self.older[w] for w in words if w in self.older}
+        self.known.update(again)
+        return words.difference(again)
 
     def _tokenise(self, words: list[str], between: str, last: np.ndarray) -> None:
         """Add words, many in one text; tokens that are ``last`` end them."""
@@ -86,24 +101,19 @@ class WordCache:
             data, start = ids.tobytes(), np.append(0, end[:-1])
             self.known.update(zip(own, map(data.__getitem__, map(slice, start.tolist(), (end - skip).tolist()))))
 
-    def ids(self, text: str) -> bytes:
-        """Ids of a whole text whose words are known, without special tokens around it."""
-        return b"".join(map(self.known.__getitem__, _words(text)))
-
 
 def _words(text: str) -> list[str]:
+    """What blanks separate, in small letters unless these could give other tokens than the tokenizer's own."""
+    if "<|" not in text and (text.isascii() or not JOINING.search(text)):
+        text = text.lower()
     return text.replace("\n", " ").split(" ")
 
 
 def _parts(word: str) -> tuple[str, ...]:
-    """Parts of a word that are tokenised alone with the same result, and that more words share.
-
-    The tokenizer ignores case and always cuts between a letter and a punctuation mark.
-    """
-    if not word.isascii() or "<|" in word:
-        return (word,)
-    word = word.lower()
-    return (word[:-1], word[-1]) if word[-1] in ".,;:!?" and word[:-1].isalnum() else (word,)
+    """A word and the punctuation behind it, which the tokenizer always cuts apart, so that more words share them."""
+    own = word.rstrip(string.punctuation)
+    last = own.lower()[-1:]
+    return (own, word[len(own):]) if own != word and last.isalnum() and last < "\u0530" and "<|" not in word else (word,)
 
 
 def cut(length: int, capacity: int, smallest: int = SMALLEST_CUT) -> list[int]:
@@ -192,10 +202,8 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
             for batch in batches:
                 for at in range(0, len(batch), TEXTS):
                     keys, texts = (c.to_pylist() for c in batch.slice(at, TEXTS).columns)
-                    texts = [t or "" for t in texts]
-                    words.learn(texts)
-                    for own, text in zip(keys, texts):
-                        ids = words.ids(text) + end
+                    for own, ids in zip(keys, words.ids([t or "" for t in texts])):
+                        ids += end
                         start, total = 0, len(ids) // 4
                         for n in cut(total, capacity):
                             yield from packer.add((n, own, start, ids[4 * start:4 * (start + n)], total))

@@ -210,6 +210,20 @@ def test_packed_texts_have_the_ids_of_whole_texts(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def test_words_are_tokenised_once_whatever_their_case_and_punctuation(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 60)  # old words go several times
+    cache = packing.WordCache(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["H\u0331 h\u0331 ΟΔΟΣ ΟΔΟΣ. İ, İ!! Été... Don't'. x<|endoftext|>. <|ENDOFTEXT|> 12, ½?", *(words(i, 20) for i in range(9))]
+    for _ in range(2):
+        for text, ids in zip(texts, cache.ids(texts[:1]) + [cache.ids([t])[0] for t in texts[1:]]):
+            assert ids == array("I", cache.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    cache.ids(["été summer"])
+    asked = []
+    monkeypatch.setattr(cache, "_tokenise", lambda own, *_: asked.extend(own) or cache.known.update(dict.fromkeys(own, b"")))
+    cache.ids(["ÉTÉ!!! Summer,"])
+    assert set(asked) == {"!!!", ","}
+
+
 def test_learned_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
     for table in (docs, docs.limit(0)):
