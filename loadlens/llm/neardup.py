@@ -154,6 +154,14 @@ def _perhaps(rows: DataFrame, ids: DataFrame) -> DataFrame:
         F.col("_bits").bitwiseAND(F.col("_bit")) != 0).drop("_word", "_bit", "_bits")
 
 
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """One of the ``rows`` for each of the ``ids``.
+
+    An inner join, since Spark moves a semi join below the one with the bitmap, where all rows are still there to be shuffled.
+    """
+    return _perhaps(rows, ids).join(ids.select("id").distinct(), "id").dropDuplicates(["id"])
+
+
 def _across_groups(mixed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different groups that share one of their rarest shingles early enough to reach the threshold.
 
@@ -218,8 +226,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             pairs.join(a, "a").join(b, "b")
             .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
             .where(_plausible(threshold, miss, size)("sa", "sb")).select("a", "b").distinct(), "likely-pairs")
-        ends = _ends(likely)
-        texts = store.save(_perhaps(base, ends).join(ends, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+        texts = store.save(_only(base, _ends(likely)), "candidate-texts")
         return store.save(
             likely.join(texts.withColumnsRenamed({"id": "a", "text": "ta"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "tb"}), "b")
@@ -232,8 +239,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         .select("id", "bucket", F.coalesce("component", "id").alias("component")), "grouped-buckets")
     several = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     mixed = store.save(grouped.join(several, "bucket", "left_semi").select("id", "component").distinct(), "mixed")
-    again = _perhaps(base, mixed).join(mixed, "id", "left_semi").dropDuplicates(["id"])
-    more = verified(_across_groups(mixed, again, words, percent))
+    more = verified(_across_groups(mixed, _only(base, mixed), words, percent))
     if not more.isEmpty():
         found = graph.components(links.unionByName(more))
     groups = member.join(found.withColumnsRenamed({"node": "rep", "component": "found"}), "rep", "left").select(

@@ -47,6 +47,19 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_no_pair_needs_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id", "repeat(cast(id AS string), 9) AS text")
+    ids = spark.range(0, 1000, 100).union(spark.range(0, 1000, 500))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than can be broadcast
+    try:
+        found = neardup._only(rows, ids)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")  # the outer join comes first
+        assert sorted(r.id for r in found.collect()) == list(range(0, 1000, 100))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_shared_lines_equal_a_plain_count(docs):
     rows = docs.collect()
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
