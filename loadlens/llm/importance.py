@@ -7,6 +7,7 @@ top-k trick) makes taking the highest scores a draw without replacement in propo
 Runs are hashed by their CRC-32.  Each task keeps an Aho-Corasick automaton of the distinct words it has read, bounded by a
 delimiter on both sides, so that a scan of a text reports every word once, with the checksum and length that it
 carries.  Checksums of adjacent words combine into those of longer runs without another look at the text.
+Every text is scanned once; its runs' buckets are kept to be counted first and weighed afterwards.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import functools
 import math
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from loadlens.llm import ranks, store
 
 WORDS_HELD = 400_000  # in a task's automaton, about 150 MB
-TEXTS = 500  # scanned between two additions to it
+PORTION = 8_000_000  # characters scanned between two additions to it
 LENGTH = 32  # bits of a payload below the word's length
 
 # Words are digits, letters and all characters beyond ASCII; A-Z count as a-z, the rest separates.
@@ -54,7 +56,14 @@ class WordScanner:
             self.known |= new
         for p in plain:
             found = self.automaton.iter(p.decode("latin-1")) if self.known else ()
-            yield np.fromiter((payload for _, payload in found), np.int64)
+            yield np.fromiter(map(itemgetter(1), found), np.int64)
+
+
+def portions(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``PORTION`` characters."""
+    place = np.cumsum([len(t or "") for t in texts]) // PORTION
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(place)) + 1):
+        yield [texts[i] for i in part]
 
 
 @functools.cache
@@ -94,19 +103,35 @@ def runs(payloads: np.ndarray, most: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _bucket_counts(texts: DataFrame, words: int, buckets: int) -> np.ndarray:
+def _hashed(texts: DataFrame, words: int, buckets: int) -> DataFrame:
+    """``(key, n_words, runs)`` of every ``(key, text)``: ``runs`` holds the buckets of the text's runs as packed integers."""
+    kind = np.min_scalar_type(buckets - 1)
+
+    @F.pandas_udf("n_words long, runs binary")
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scanner = WordScanner()
+        for batch in batches:
+            rows = [(len(payloads), (runs(payloads, words) % buckets).astype(kind).tobytes())
+                    for part in portions(list(batch)) for payloads in scanner.scan(part)]
+            yield pd.DataFrame(rows, columns=["n_words", "runs"])
+
+    return texts.select("key", scan("text").alias("found")).select("key", "found.*")
+
+
+def _bucket_counts(hashed: DataFrame, buckets: int) -> np.ndarray:
     """How many runs of all texts fall into each bucket."""
+    kind = np.min_scalar_type(buckets - 1)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, scanner = np.zeros(buckets, np.int64), WordScanner()
+        total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                for payloads in scanner.scan(list(batch.text.iloc[at:at + TEXTS])):
-                    total += np.bincount(runs(payloads, words) % buckets, minlength=buckets)
+            total += np.bincount(np.frombuffer(b"".join(batch.runs), kind), minlength=buckets)
         held = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": held, "n": total[held]})
 
     out = np.zeros(buckets, np.int64)
-    for r in texts.mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    counts = hashed.select("runs").mapInPandas(count, "bucket long, n long")
+    for r in counts.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         out[r.bucket] = r.n
     return out
 
@@ -128,21 +153,17 @@ def draw(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "t
     An empty target favours no document for its words; an empty table gives no rows.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    gain = gains(_bucket_counts(target.select(F.col(target_text).cast("string").alias("text")), words, buckets),
-                 _bucket_counts(texts.select("text"), words, buckets))
+    wanted = target.select(F.lit(None).alias("key"), F.col(target_text).cast("string").alias("text"))
+    hashed = store.save(_hashed(texts, words, buckets), "runs")
+    gain = gains(_bucket_counts(_hashed(wanted, words, buckets), buckets), _bucket_counts(hashed, buckets))
+    kind = np.min_scalar_type(buckets - 1)
 
-    @F.pandas_udf("n_words long, n_features long, weight long")
-    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scanner = WordScanner()
-        for batch in batches:
-            rows = []
-            for at in range(0, len(batch), TEXTS):
-                for payloads in scanner.scan(list(batch.iloc[at:at + TEXTS])):
-                    bucket = runs(payloads, words) % buckets
-                    rows.append((len(payloads), len(bucket), int(gain[bucket].sum())))
-            yield pd.DataFrame(rows, columns=["n_words", "n_features", "weight"], dtype=np.int64)
-
-    weighed = store.save(texts.select("key", weigh("text").alias("found")).select("key", "found.*"), "weights")
+    @F.pandas_udf("n_features long, weight long")
+    def weigh(found: pd.Series) -> pd.DataFrame:
+        rows = [(len(bucket), int(gain[bucket].sum())) for bucket in (np.frombuffer(r, kind) for r in found)]
+        return pd.DataFrame(rows, columns=["n_features", "weight"], dtype=np.int64)
+
+    weighed = store.save(hashed.select("key", "n_words", weigh("runs").alias("found")).select("key", "n_words", "found.*"), "weights")
     chance = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("key").cast("string"), F.lit("")))
                                        .cast("binary"), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((chance + 0.5) / 4294967296)))

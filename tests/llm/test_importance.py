@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadlens.llm import importance
 
@@ -44,3 +45,25 @@ def test_draw_equals_a_plain_count(spark):
     assert {i: r.rank for i, r in got.items() if r.rank} == {i: n for n, i in enumerate(drawn, 1)}
     assert np.mean([got[i].weight for i in drawn]) > np.mean([got[i].weight for i in able])
     assert importance.draw(docs.limit(0), target.limit(0)).count() == 0
+
+
+def test_every_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        reads.add(1)
+        return text
+
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), read(F.concat(F.lit("apple pie "), "id")).alias("text"))
+    drawn = importance.draw(docs, spark.createDataFrame([("apple",)], "text string"), least_words=1)
+    assert drawn.where("rank is not null").count() == 4
+    assert reads.value == 40
+
+
+def test_portions_keep_all_texts_in_order(monkeypatch):
+    monkeypatch.setattr(importance, "PORTION", 10)
+    texts = [None, "abc", "", "x" * 35, None, "abcdefg", "hij", "k"]
+    parts = list(importance.portions(texts))
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert list(importance.portions([])) == [[]]
