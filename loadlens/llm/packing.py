@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ TEXTS = 200  # whose new words are tokenised together
 ROWS = 2000  # pieces per batch that a task returns
 
 LETTERS = re.compile("[A-Za-zß-öø-ÿ]+")
+ENDING = re.compile("[,.;:!?](?= )(?<=[a-zß-öø-ÿ].)")  # one mark behind a word, always a token of its own
 JOINING = re.compile("[Σ\u0300-\u036f]")  # a letter's small form, or the one it makes with an accent, depends on these
 
 _tokenizers: dict = {}
@@ -47,7 +49,7 @@ class WordCache:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a word
@@ -56,12 +58,20 @@ class WordCache:
         self.mark = np.zeros_like(self.last)
         (mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.mark[mark] = True
+        self.letters = Tokenizer(self.tokenizer.model)  # for small letters and blanks, which need no other steps
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.CharDelimiterSplit(" "), self.tokenizer.pre_tokenizer[1]])
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, without special tokens around them."""
-        split = [_words(t) for t in texts]
-        self._learn(set().union(*split))
-        return [b"".join(map(self.known.__getitem__, own)) for own in split]
+        words = pc.split_pattern(pa.array(map(_plain, texts), pa.large_string()), " ")
+        spelled = words.flatten().dictionary_encode()
+        own = spelled.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(set(own))
+        ids = pa.array(map(self.known.__getitem__, own), pa.large_binary()).take(spelled.indices)
+        _, starts, data = ids.buffers()  # a text's words follow each other there
+        starts = np.frombuffer(starts, np.int64)[words.offsets]
+        return pa.Array.from_buffers(ids.type, len(texts), [None, pa.py_buffer(starts), data]).to_pylist()
 
     def _learn(self, words: set[str]) -> None:
         """Tokenise the words that are new."""
@@ -93,20 +103,22 @@ class WordCache:
     def _tokenise(self, words: list[str], between: str, last: np.ndarray) -> None:
         """Add words, many in one text; tokens that are ``last`` end them."""
         skip = 4 * len(between.split())  # bytes of the mark
+        tokenizer = self.tokenizer if skip else self.letters
         for at in range(0, len(words), TOGETHER):
             own = words[at:at + TOGETHER]
-            ids = self.tokenizer.encode_batch_fast([between.join([*own, ""])], add_special_tokens=False)[0].ids
+            text = between.join([*own, ""])
+            ids = tokenizer.encode_batch_fast([text if skip else text.lower()], add_special_tokens=False)[0].ids
             ids = np.array(ids, np.uint32)
             end = 4 * np.flatnonzero(last[ids]) + 4
             data, start = ids.tobytes(), np.append(0, end[:-1])
             self.known.update(zip(own, map(data.__getitem__, map(slice, start.tolist(), (end - skip).tolist()))))
 
 
-def _words(text: str) -> list[str]:
-    """What blanks separate, in small letters unless these could give other tokens than the tokenizer's own."""
+def _plain(text: str) -> str:
+    """Words and marks between blanks, in small letters unless these could give other tokens than the tokenizer's own."""
     if "<|" not in text and (text.isascii() or not JOINING.search(text)):
         text = text.lower()
-    return text.replace("\n", " ").split(" ")
+    return ENDING.sub(r" \g<0>", text.replace("\n", " "))
 
 
 def _parts(word: str) -> tuple[str, ...]:

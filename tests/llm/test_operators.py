@@ -237,6 +237,17 @@ def test_words_are_tokenised_once_whatever_their_case_and_punctuation(monkeypatc
     assert set(asked) == {"!!!", ","}
 
 
+def test_a_mark_behind_a_word_makes_no_other_word_of_it(monkeypatch):
+    cache = packing.WordCache(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    asked, learn = [], cache._learn
+    monkeypatch.setattr(cache, "_learn", lambda own: asked.append(own) or learn(own))
+    text = "Été, warm; été. Warm!\nwarm.., 3. it's: été"
+    assert cache.ids([text, "", " "]) == [array("I", cache.tokenizer.encode(t, add_special_tokens=False).ids).tobytes()
+                                          for t in (text, "", " ")]
+    assert asked == [{"été", "warm", "warm..,", "3.", "it's", ",", ";", ".", "!", ":", ""}]
+    assert cache.ids([" ", ""]) == [b"", b""] and cache.ids([]) == []
+
+
 def test_learned_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
     for table in (docs, docs.limit(0)):
